@@ -41,7 +41,7 @@ def is_header(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """Fields of ``line``: trailing commas removed, then split at each comma."""
-    return F.split(F.regexp_replace(line, ",+$", ""), ",")
+    return F.split(F.rtrim(line, F.lit(",")), ",")
 
 
 def field(fields: Column, position: int) -> Column:

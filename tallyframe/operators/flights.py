@@ -43,9 +43,20 @@ def _enforce(rows: DataFrame, valid: Column, on_error: str, what: str) -> DataFr
     return rows.where(F.when(valid, F.lit(True)).otherwise(F.raise_error(message)))
 
 
+def with_fields(lines: DataFrame) -> DataFrame:
+    """``lines`` with their comma-separated ``fields`` array.
+
+    The array comes out of a one-element ``explode``, which yields exactly
+    one row per line. A generator's output is a fresh column, so filters and
+    projections on the fields use the array computed once per line; a plain
+    projection would be inlined into each of them and split the line again.
+    """
+    return lines.select("*", F.explode(F.array(fl.split_fields(F.col("value")))).alias("fields"))
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """Non-header lines with their comma-separated ``fields`` array."""
-    return lines.where(~fl.is_header(F.col("value"))).withColumn("fields", fl.split_fields(F.col("value")))
+    return with_fields(lines.where(~fl.is_header(F.col("value"))))
 
 
 def departure_delays(lines: DataFrame, on_error: str = "drop") -> DataFrame:
@@ -185,13 +196,13 @@ def validate_flight_lines(lines: DataFrame) -> DataFrame:
     identity, pre-aggregated per partition, before any parsing.
     """
     distinct_lines = lines.groupBy("file_name", "line_offset").agg(F.any_value("value").alias("value"))
-    f = fl.split_fields(F.col("value"))
+    f = F.col("fields")
     header = fl.is_header(F.col("value"))
     n = F.size(f)
     dep = fl.delay_or_missing(fl.field(f, fl.DEP_DELAY))
     arr = fl.delay_or_missing(fl.field(f, fl.ARR_DELAY))
     valid = (n >= fl.DEPARTURE_FIELDS) & dep.isNotNull()
-    return distinct_lines.select(
+    return with_fields(distinct_lines).select(
         "file_name",
         "line_offset",
         "value",

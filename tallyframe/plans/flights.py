@@ -96,11 +96,13 @@ def refresh_air_totals(lines: DataFrame, stored: DataFrame, output_path: str, qu
     Rejected lines go to ``quarantine_path`` with file name, offset and text.
     The merged table is written to ``output_path``, which must not hold the
     stored table's own files. Applying the same lines to the result again
-    gives the same table.
+    gives the same table. The batch totals (one row per flight number) are
+    materialized once as a reliable checkpoint in the shared work folder, so
+    the merge's size check, joins and range sampling reuse them.
     """
     keyed.refuse_own_input([stored, lines], output_path)
     keyed.write_quarantine(flights.rejected_departure_lines(lines), quarantine_path)
-    batch = flights.departure_delay_totals(lines, on_error="drop")
+    batch = flights.departure_delay_totals(lines, on_error="drop").checkpoint()
     keyed.write_keyed_table(refresh_totals(stored, batch), TOTALS_KEY, output_path)
 
 
@@ -125,13 +127,15 @@ def replay_file_runs(lines: DataFrame, stored: DataFrame) -> DataFrame:
     runs a flight's total is the one from the last file that has a valid
     line for it. That is computed in one pass (per-file totals, then
     ``max_by`` on the file name) instead of one job per file, and the result
-    is upserted once.
+    is upserted once. The per-flight result is materialized once (a reliable
+    checkpoint), so the size check and the merge read it instead of
+    re-parsing the lines.
     """
     per_file = flights.file_delay_totals(lines)
     last_run = per_file.groupBy(TOTALS_KEY).agg(
         F.max_by("total_dep_delay", "file_name").alias("total_dep_delay")
     )
-    return refresh_totals(stored, last_run)
+    return refresh_totals(stored, last_run.checkpoint())
 
 
 def monthly_delay_table_runs(spark: SparkSession, tables_dir: str) -> DataFrame:

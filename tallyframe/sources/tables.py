@@ -70,12 +70,28 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def spread_lines(lines: DataFrame, parallelism: int | None = None) -> DataFrame:
+    """Spread a line table over all cores when its scan yields fewer tasks.
+
+    Parsing and tokenising lines is the CPU-heavy part of the line jobs. A
+    table stored as a few large row groups scans as a few tasks, so the
+    lines are then hash-partitioned on their identity (file name and
+    offset), which is deterministic if a task is retried. A table with at
+    least as many scan partitions as cores, as any large table has, is
+    returned unchanged, with no extra shuffle.
+    """
+    target = parallelism or lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= target:
+        return lines
+    return lines.repartition(target, "file_name", "line_offset")
+
+
 def flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "flight_lines")
+    return spread_lines(read_table(spark, tables_dir, "flight_lines"))
 
 
 def text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "text_lines")
+    return spread_lines(read_table(spark, tables_dir, "text_lines"))
 
 
 def view_events(spark: SparkSession, tables_dir: str) -> DataFrame:
