@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators import cells, flights, upsert
 from tallyframe.sources import keyed, tables
-from tallyframe.sources.locations import run_path
+from tallyframe.sources.locations import materialize, run_path
 
 TOTALS_KEY = "flight_number"
 TOTALS_COLUMNS = ["flight_number", "total_dep_delay", "note"]
@@ -55,13 +55,21 @@ def parse_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flights.parse_flights(tables.flight_lines(spark, tables_dir))
 
 
-def flight_line_validation(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Status of every distinct line; rejected lines (with file name and
-    offset) are written to a quarantine location."""
-    status = flights.validate_flight_lines(tables.flight_lines(spark, tables_dir))
-    path = quarantine_path or run_path(spark, "flight_line_quarantine")
-    keyed.write_quarantine(status.where(F.col("status") == "rejected"), path)
-    return status
+def write_line_status(lines: DataFrame, path: str) -> str:
+    """Classify every distinct line once and write the result to ``path``
+    partitioned by ``status``. The ``status=rejected`` folder is the
+    quarantine of rejected lines (file name, offset, text, parse flag);
+    its location is returned."""
+    flights.validate_flight_lines(lines).write.mode("errorifexists").partitionBy("status").parquet(path)
+    return f"{path.rstrip('/')}/status=rejected"
+
+
+def flight_line_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status of every distinct line, written once (rejected lines land in
+    their own quarantine folder) and read back."""
+    path = run_path(spark, "flight_line_status")
+    write_line_status(tables.flight_lines(spark, tables_dir), path)
+    return spark.read.parquet(path).select("file_name", "line_offset", "value", "status", "parse_ok")
 
 
 def flight_delay_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,7 +110,7 @@ def refresh_air_totals(lines: DataFrame, stored: DataFrame, output_path: str, qu
     """
     keyed.refuse_own_input([stored, lines], output_path)
     keyed.write_quarantine(flights.rejected_departure_lines(lines), quarantine_path)
-    batch = flights.departure_delay_totals(lines, on_error="drop").checkpoint()
+    batch = materialize(flights.departure_delay_totals(lines, on_error="drop"))
     keyed.write_keyed_table(refresh_totals(stored, batch), TOTALS_KEY, output_path)
 
 
@@ -135,7 +143,7 @@ def replay_file_runs(lines: DataFrame, stored: DataFrame) -> DataFrame:
     last_run = per_file.groupBy(TOTALS_KEY).agg(
         F.max_by("total_dep_delay", "file_name").alias("total_dep_delay")
     )
-    return refresh_totals(stored, last_run.checkpoint())
+    return refresh_totals(stored, materialize(last_run))
 
 
 def monthly_delay_table_runs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.operators import cells, pageviews, upsert
 from tallyframe.sources import keyed, reports, tables
-from tallyframe.sources.locations import run_path
+from tallyframe.sources.locations import materialize, run_path
 
 KEY = "row_key"
 CELLS = ["user_id", "page"]
@@ -42,12 +42,12 @@ def page_view_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cells.page_view_cells(tables.page_view_rows(spark, tables_dir))
 
 
-def page_view_key_audit(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Stored rows whose key cannot be decoded, with the reason; they are
-    also written to a quarantine location."""
-    audit = pageviews.key_audit(tables.page_view_rows(spark, tables_dir))
-    keyed.write_quarantine(audit, quarantine_path or run_path(spark, "page_view_key_quarantine"))
-    return audit
+def page_view_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rows whose key cannot be decoded, with the reason, written to
+    a quarantine location and read back from it."""
+    path = run_path(spark, "page_view_key_quarantine")
+    keyed.write_quarantine(pageviews.key_audit(tables.page_view_rows(spark, tables_dir)), path)
+    return spark.read.parquet(path)
 
 
 def events_to_hourly_views(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def load_page_views(
     inputs = [events] + ([existing] if existing is not None else [])
     keyed.refuse_own_input(inputs, output_path)
     keyed.write_quarantine(pageviews.unkeyable(events), quarantine_path)
-    table = latest_cells(events).checkpoint()
+    table = materialize(latest_cells(events))
     if existing is not None:
         table = upsert.merge_latest(existing, table, KEY, CELLS)
     keyed.write_keyed_table(table, KEY, output_path)
