@@ -270,3 +270,47 @@ def lines_without_flight_number(lines: DataFrame) -> DataFrame:
     return data_lines(lines).where(F.size("fields") < fl.FLIGHT_NUMBER_FIELDS).select(
         "file_name", "line_offset", "value"
     )
+
+
+def duplicate_lines(lines: DataFrame) -> DataFrame:
+    """``file_name, line_offset, value, copies`` for every line delivered
+    more than once (rows equal in file name and offset are copies).
+
+    Counting is a grouped count with a partial phase, so even a line copied
+    into a large share of all rows costs one row per partition in the
+    shuffle.
+    """
+    return (
+        lines.groupBy("file_name", "line_offset")
+        .agg(F.any_value("value").alias("value"), F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+
+
+# Year and month folders of a source file, e.g. ``ontime/2008/03/part.csv``.
+FILE_MONTH_PATTERN = r"(^|/)([0-9]{4})/([0-9]{2})/"
+
+
+def misfiled_lines(lines: DataFrame) -> DataFrame:
+    """Distinct lines whose record month differs from the month folder of
+    the file holding them.
+
+    Only lines whose file name has ``<year>/<month>/`` folders and whose
+    fields 0 (year) and 1 (month) are strict integers are judged. Output:
+    ``file_name, line_offset, file_month, record_month`` with months as
+    ``YYYY-MM``. A per-file replay credits such lines to the wrong month, so
+    they are worth re-filing first. Misfiled rows are a small share, so they
+    are filtered before copies are collapsed.
+    """
+    f = F.col("fields")
+    year = fl.strict_int(fl.field(f, fl.YEAR))
+    month = fl.strict_int(fl.field(f, fl.MONTH))
+    file_year = F.regexp_extract("file_name", FILE_MONTH_PATTERN, 2)
+    file_month = F.regexp_extract("file_name", FILE_MONTH_PATTERN, 3)
+    judged = data_lines(lines).select(
+        "file_name",
+        "line_offset",
+        F.when(file_year != "", F.concat_ws("-", file_year, file_month)).alias("file_month"),
+        F.when(year.isNotNull() & month.isNotNull(), F.format_string("%04d-%02d", year, month)).alias("record_month"),
+    )
+    return judged.where(F.col("file_month") != F.col("record_month")).distinct()

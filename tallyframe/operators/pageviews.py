@@ -15,12 +15,16 @@ from tallyframe.functions import rowkeys as rk
 BAD_KEY_POLICIES = ("count", "drop")
 
 
+def with_row_key(df: DataFrame, user_col: str = "user_id", ts_ms_col: str = "ts_ms") -> DataFrame:
+    """``df`` with the 24-byte ``row_key`` of each row appended (NULL when the
+    user or the time is NULL). Re-sent events of one user and time get equal
+    keys."""
+    return df.withColumn("row_key", rk.page_view_key(F.col(user_col), F.col(ts_ms_col)))
+
+
 def key_page_views(events: DataFrame) -> DataFrame:
-    """Events with their 24-byte ``row_key`` appended (NULL when the user or
-    the time is NULL). Re-sent events of one user and time get equal keys."""
-    return events.select(
-        "seq", "user_id", "page", "ts_ms", rk.page_view_key(F.col("user_id"), F.col("ts_ms")).alias("row_key")
-    )
+    """``seq, user_id, page, ts_ms, row_key`` for every event."""
+    return with_row_key(events.select("seq", "user_id", "page", "ts_ms"))
 
 
 def keyable(events: DataFrame) -> DataFrame:
@@ -33,15 +37,20 @@ def unkeyable(events: DataFrame) -> DataFrame:
     return events.where(F.col("user_id").isNull() | F.col("ts_ms").isNull())
 
 
-def decode_page_views(rows: DataFrame) -> DataFrame:
-    """Stored rows with ``ts_ms`` recovered from the key and ``key_ok``.
+def with_key_time(df: DataFrame, key_col: str = "row_key") -> DataFrame:
+    """``df`` with ``ts_ms`` recovered from its row key and ``key_ok``.
 
     A key shorter than 24 bytes, or holding an instant outside years 1-9999,
     gives ``ts_ms = -1`` and ``key_ok = false``; bytes after the 24th are
     ignored.
     """
-    key = F.col("row_key")
-    return rows.select("row_key", "user_id", "page", rk.key_time(key).alias("ts_ms"), rk.key_ok(key).alias("key_ok"))
+    key = F.col(key_col)
+    return df.withColumn("ts_ms", rk.key_time(key)).withColumn("key_ok", rk.key_ok(key))
+
+
+def decode_page_views(rows: DataFrame) -> DataFrame:
+    """``row_key, user_id, page, ts_ms, key_ok`` for every stored row."""
+    return with_key_time(rows.select("row_key", "user_id", "page"))
 
 
 def page_views_by_hour(rows: DataFrame, tz: str = "UTC", on_bad_key: str = "count") -> DataFrame:
@@ -146,3 +155,30 @@ def generate_page_views(
     return views.select(
         "seq", rk.page_view_key(F.col("user_id"), F.col("ts_ms")).alias("row_key"), "user_id", "page", "ts_ms"
     )
+
+
+def resent_events(events: DataFrame) -> DataFrame:
+    """Keys that more than one keyable event carries, for auditing re-sends.
+
+    ``row_key, user_id, ts_ms, events, pages, first_seq, last_seq,
+    resend_lag_ms``: how many events share the key, how many distinct
+    non-NULL pages they name (more than one means a re-send changed the
+    page), the first and last arrival sequence numbers, and the time between
+    the first and the last arrival. Every aggregate has a partial phase
+    (the distinct page count is planned as two aggregation levels), so a key
+    re-sent in a large share of all rows does not load one task.
+    """
+    keyed = with_row_key(keyable(events))
+    return (
+        keyed.groupBy("row_key")
+        .agg(
+            F.any_value("user_id").alias("user_id"),
+            F.any_value("ts_ms").alias("ts_ms"),
+            F.count(F.lit(1)).alias("events"),
+            F.count_distinct("page").alias("pages"),
+            F.min("seq").alias("first_seq"),
+            F.max("seq").alias("last_seq"),
+            (F.max("received_ms") - F.min("received_ms")).alias("resend_lag_ms"),
+        )
+        .where(F.col("events") > 1)
+    )

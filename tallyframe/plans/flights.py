@@ -179,3 +179,13 @@ def flight_record_table_write(spark: SparkSession, tables_dir: str) -> DataFrame
     output = run_path(spark, "flight_records")
     write_flight_records(tables.flight_lines(spark, tables_dir), output)
     return spark.read.parquet(output)
+
+
+def duplicate_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flight lines delivered more than once, with their number of copies."""
+    return flights.duplicate_lines(tables.flight_lines(spark, tables_dir))
+
+
+def misfiled_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flight lines whose record month differs from their file's month."""
+    return flights.misfiled_lines(tables.flight_lines(spark, tables_dir))

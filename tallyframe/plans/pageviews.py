@@ -125,3 +125,8 @@ def page_view_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
         existing=tables.page_view_rows(spark, tables_dir),
     )
     return spark.read.parquet(output)
+
+
+def resent_view_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row keys carried by more than one event, with re-send statistics."""
+    return pageviews.resent_events(tables.view_events(spark, tables_dir))

@@ -188,3 +188,26 @@ def test_refresh_is_idempotent(spark, scratch):
     assert sorted(spark.read.parquet(second).collect()) == sorted(v1.collect())
     with pytest.raises(ValueError):
         flight_jobs.refresh_air_totals(lines, v1, first, os.path.join(scratch, "q3"))
+
+
+def test_duplicate_lines(spark):
+    df = frame(spark, CLEAN[:3])
+    got = sorted((r.line_offset, r.copies) for r in flights.duplicate_lines(df.union(df).union(df.limit(1))).collect())
+    assert got == [(0, 3), (100, 2), (200, 2)]
+    assert flights.duplicate_lines(df).count() == 0
+
+
+def test_misfiled_lines(spark):
+    rows = [
+        ("ontime/2008/03/a.csv", 0, "2008,3,1,x"),  # in its own month
+        ("ontime/2008/03/a.csv", 10, "2008,2,28,x"),  # an earlier month
+        ("ontime/2008/03/a.csv", 10, "2008,2,28,x"),  # the same line again
+        ("ontime/2008/03/a.csv", 20, "2008,03,5,x"),  # zero-padded month, same month
+        ("ontime/2008/03/a.csv", 30, "2008,oops,5,x"),  # month not an integer: not judged
+        ("ontime/2008/03/a.csv", 40, "Year,Month"),  # header
+        ("elsewhere/a.csv", 0, "2008,1,1,x"),  # no month folders: not judged
+        ("ontime/2008/12/b.csv", 0, "2009,1,1,x"),  # next year
+    ]
+    df = spark.createDataFrame(rows, "file_name string, line_offset bigint, value string")
+    got = sorted(tuple(r) for r in flights.misfiled_lines(df).collect())
+    assert got == [("ontime/2008/03/a.csv", 10, "2008-03", "2008-02"), ("ontime/2008/12/b.csv", 0, "2008-12", "2009-01")]

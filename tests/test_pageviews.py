@@ -181,3 +181,19 @@ def test_generated_views(spark):
     assert decoded.join(views, "row_key").where(F.col("decoded") != F.col("ts_ms")).count() == 0
     days = views.select(F.dayofmonth(F.timestamp_millis("ts_ms"))).distinct().collect()
     assert max(r[0] for r in days) <= 27
+
+
+def test_resent_events(spark):
+    schema = "seq bigint, user_id string, page string, ts_ms bigint, received_ms bigint"
+    rows = [
+        (1, "u", "/a", 10, 100),
+        (2, "u", None, 10, 400),  # re-sent without a page
+        (3, "u", "/b", 10, 900),  # re-sent with another page
+        (4, "U", "/a", 10, 950),  # differs in case: another key
+        (5, None, "/a", 10, 990),  # no user: no key
+        (6, "v", "/c", 20, 1000),
+    ]
+    got = pageviews.resent_events(spark.createDataFrame(rows, schema)).collect()
+    assert len(got) == 1
+    r = got[0]
+    assert (r.user_id, r.ts_ms, r.events, r.pages, r.first_seq, r.last_seq, r.resend_lag_ms) == ("u", 10, 3, 2, 1, 3, 800)
