@@ -96,8 +96,12 @@ def hourly_views_from_events(events: DataFrame, tz: str = "UTC") -> DataFrame:
     return keyed.distinct().groupBy("hour_of_day").agg(F.count(F.lit(1)).alias("view_count"))
 
 
-def distinct_users_by_hour(rows: DataFrame, tz: str = "UTC", rsd: float = 0.01) -> DataFrame:
-    """``hour_of_day, approx_users``: HyperLogLog++ estimate of the distinct
+# HLL sketch size: 2^14 buckets, a relative standard error of about 0.8%.
+USERS_SKETCH_LG_K = 14
+
+
+def distinct_users_by_hour(rows: DataFrame, tz: str = "UTC", lg_k: int = USERS_SKETCH_LG_K) -> DataFrame:
+    """``hour_of_day, approx_users``: HyperLogLog estimate of the distinct
     stored user ids per hour of the key's time (undecodable keys at -1).
 
     Sketches are fixed-size per hour and merge after the shuffle, so a hot
@@ -107,7 +111,7 @@ def distinct_users_by_hour(rows: DataFrame, tz: str = "UTC", rsd: float = 0.01)
     return (
         rows.where(F.col("user_id").isNotNull())
         .groupBy(rk.hour_of_day(rk.key_time(key), tz).alias("hour_of_day"))
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_users"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("approx_users"))
     )
 
 

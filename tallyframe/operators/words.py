@@ -34,15 +34,20 @@ def count_words(lines: DataFrame, column: str = "value") -> DataFrame:
     return tokens(lines, column).groupBy("word").agg(F.count(F.lit(1)).alias("word_count"))
 
 
-def estimate_distinct_words(lines: DataFrame, column: str = "value", rsd: float = 0.01) -> DataFrame:
-    """One row, ``approx_distinct_words``: HyperLogLog++ estimate of the
-    number of distinct words, with relative standard deviation ``rsd``.
+# HLL sketch size: 2^14 buckets, a relative standard error of about 0.8%.
+DISTINCT_SKETCH_LG_K = 14
+
+
+def estimate_distinct_words(lines: DataFrame, column: str = "value", lg_k: int = DISTINCT_SKETCH_LG_K) -> DataFrame:
+    """One row, ``approx_distinct_words``: HyperLogLog estimate of the number
+    of distinct words from a sketch of ``2^lg_k`` buckets.
 
     Each task keeps a fixed-size sketch, so memory does not grow with the
-    vocabulary and only sketches cross the shuffle.
+    vocabulary and only sketches cross the shuffle; small vocabularies are
+    counted almost exactly by the sketch's sparse modes.
     """
     return tokens(lines, column).agg(
-        F.approx_count_distinct("word", rsd).cast("double").alias("approx_distinct_words")
+        F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).cast("double").alias("approx_distinct_words")
     )
 
 

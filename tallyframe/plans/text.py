@@ -18,7 +18,7 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row estimate of the number of distinct words (about 1% error)."""
-    return words.estimate_distinct_words(tables.text_lines(spark, tables_dir), rsd=0.01)
+    return words.estimate_distinct_words(tables.text_lines(spark, tables_dir))
 
 
 def approx_frequent_words(spark: SparkSession, tables_dir: str) -> DataFrame:
