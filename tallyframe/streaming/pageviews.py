@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.functions import rowkeys as rk
 from tallyframe.operators import pageviews
+from tallyframe.sources.keyed import write_keyed_table
 from tallyframe.sources.tables import VIEW_EVENTS_SCHEMA
 from tallyframe.streaming.common import publish_batch, publisher, read_changes, read_file_stream, read_latest, start
 
@@ -59,6 +60,12 @@ def read_page_view_table(spark: SparkSession, output: str) -> DataFrame:
     return changes.groupBy("row_key").agg(*[F.max_by(F.col(c), F.col(f"{c}_seq")).alias(c) for c in CELLS])
 
 
+def compact_page_view_table(spark: SparkSession, output: str, table_path: str) -> None:
+    """Write the current keyed page-view table as one version at
+    ``table_path``, in row-key order."""
+    write_keyed_table(read_page_view_table(spark, output), "row_key", table_path)
+
+
 def start_hourly_views(
     spark: SparkSession,
     source: str,
