@@ -4,13 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.functions import rowkeys as rk
 from tallyframe.operators import pageviews
 from tallyframe.sources.keyed import write_keyed_table
 from tallyframe.sources.tables import VIEW_EVENTS_SCHEMA
-from tallyframe.streaming.common import publish_batch, publisher, read_changes, read_file_stream, read_latest, start
+from tallyframe.streaming.common import (
+    batch_path,
+    publish_batch,
+    publisher,
+    read_changes,
+    read_file_stream,
+    read_latest,
+    start,
+)
 
 CELLS = ["user_id", "page"]
 
@@ -66,6 +75,53 @@ def compact_page_view_table(spark: SparkSession, output: str, table_path: str) -
     write_keyed_table(read_page_view_table(spark, output), "row_key", table_path)
 
 
+KEYS_SCHEMA = "row_key binary, ts_ms bigint"
+
+
+def start_key_stage(
+    spark: SparkSession,
+    source: str,
+    keys_output: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """First stage of the distinct-view counts: each micro-batch's distinct
+    ``row_key, ts_ms`` pairs of keyable events, appended under
+    ``keys_output``.
+
+    Within a batch the keys are made distinct by an ordinary aggregation
+    with a partial phase, so copies of a re-sent key collapse per partition
+    before any shuffle; streaming deduplication has no such phase and would
+    send every copy of a hot key to one task. A replayed batch appends its
+    keys again, which the second stage's deduplication absorbs.
+    """
+    events = read_file_stream(spark, source, VIEW_EVENTS_SCHEMA, max_files_per_trigger)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        keys = pageviews.keyable(batch).select(
+            rk.page_view_key(F.col("user_id"), F.col("ts_ms")).alias("row_key"), "ts_ms"
+        )
+        keys.distinct().write.mode("append").parquet(batch_path(keys_output, batch_id))
+
+    return start(events.writeStream.foreachBatch(write_batch), checkpoint, available_now, interval)
+
+
+def _two_stages(spark, source, checkpoint, max_files_per_trigger, available_now, interval, second_stage):
+    """Run the key stage, then ``second_stage`` over its output. When only
+    available input is processed, the key stage finishes first so that the
+    second stage sees all of its output; otherwise both keep running."""
+    root = checkpoint.rstrip("/")
+    keys_output = f"{root}/distinct_keys"
+    first = start_key_stage(spark, source, keys_output, f"{root}/key_stage", max_files_per_trigger, available_now, interval)
+    if available_now:
+        first.awaitTermination()
+    keys = read_file_stream(spark, f"{keys_output}/*", T.StructType.fromDDL(KEYS_SCHEMA))
+    second = second_stage(keys.dropDuplicates(["row_key"]), f"{root}/count_stage")
+    return second if available_now else [first, second]
+
+
 def start_hourly_views(
     spark: SparkSession,
     source: str,
@@ -75,22 +131,24 @@ def start_hourly_views(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     interval: str | None = None,
-) -> StreamingQuery:
+):
     """Keep distinct-key view counts per hour of day current.
 
-    Streaming deduplication on the row key remembers every key already
+    Two stages: per-batch distinct keys (``start_key_stage``), then a
+    streaming deduplication on the row key that remembers every key already
     counted in the checkpoint's state store, so a re-sent event is never
-    counted again however late it arrives; the per-hour counts are a
-    stateful aggregation published per batch to ``output``.
+    counted again however late it arrives. The per-hour counts are a stateful
+    aggregation published per batch to ``output``.
     """
-    events = read_file_stream(spark, source, VIEW_EVENTS_SCHEMA, max_files_per_trigger)
-    keyed = pageviews.keyable(events).select(
-        rk.page_view_key(F.col("user_id"), F.col("ts_ms")).alias("row_key"),
-        rk.hour_of_day(rk.view_time(F.col("ts_ms")), tz).alias("hour_of_day"),
-    )
-    counts = keyed.dropDuplicates(["row_key"]).groupBy("hour_of_day").agg(F.count(F.lit(1)).alias("view_count"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(publisher(output))
-    return start(writer, checkpoint, available_now, interval)
+
+    def count_stage(keys: DataFrame, stage_checkpoint: str) -> StreamingQuery:
+        counts = keys.groupBy(rk.hour_of_day(rk.view_time(F.col("ts_ms")), tz).alias("hour_of_day")).agg(
+            F.count(F.lit(1)).alias("view_count")
+        )
+        writer = counts.writeStream.outputMode("update").foreachBatch(publisher(output))
+        return start(writer, stage_checkpoint, available_now, interval)
+
+    return _two_stages(spark, source, checkpoint, max_files_per_trigger, available_now, interval, count_stage)
 
 
 def read_hourly_views(spark: SparkSession, output: str) -> DataFrame:
@@ -116,23 +174,28 @@ def start_clock_hour_views(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     interval: str | None = None,
-) -> StreamingQuery:
+):
     """Keep distinct-key view counts per UTC calendar hour current, late
     events included in their own hour.
 
-    Keys already seen and the open hourly windows live in the checkpoint's
-    state store; each batch publishes the windows whose counts changed.
-    There is no watermark, so no event is dropped for lateness.
+    The same two stages as ``start_hourly_views``: keys already seen and the
+    open hourly windows live in the checkpoint's state store, and each batch
+    publishes the windows whose counts changed. There is no watermark, so no
+    event is dropped for lateness.
     """
-    views = _timed_views(read_file_stream(spark, source, VIEW_EVENTS_SCHEMA, max_files_per_trigger))
-    counts = (
-        views.dropDuplicates(["row_key"])
-        .groupBy(F.window("event_time", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("view_count"))
-        .select(F.col("window.start").alias("hour_start"), "view_count")
-    )
-    writer = counts.writeStream.outputMode("update").foreachBatch(publisher(output))
-    return start(writer, checkpoint, available_now, interval)
+
+    def count_stage(keys: DataFrame, stage_checkpoint: str) -> StreamingQuery:
+        ts = F.col("ts_ms")
+        counts = (
+            keys.where(rk.in_valid_range(ts))
+            .groupBy(F.window(F.timestamp_millis(ts), "1 hour"))
+            .agg(F.count(F.lit(1)).alias("view_count"))
+            .select(F.col("window.start").alias("hour_start"), "view_count")
+        )
+        writer = counts.writeStream.outputMode("update").foreachBatch(publisher(output))
+        return start(writer, stage_checkpoint, available_now, interval)
+
+    return _two_stages(spark, source, checkpoint, max_files_per_trigger, available_now, interval, count_stage)
 
 
 def read_clock_hour_views(spark: SparkSession, output: str) -> DataFrame:
