@@ -15,7 +15,7 @@ WORDS = """
 """
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
 def test_distinct_words_within_three_percent(spark, data_root, folder):
     tables_dir = f"{data_root}/{folder}"
     exact = duck(tables_dir).sql(f"SELECT count(*) FROM ({WORDS})").fetchall()[0][0]
@@ -23,7 +23,7 @@ def test_distinct_words_within_three_percent(spark, data_root, folder):
     assert len(got) == 1 and abs(got[0][0] - exact) <= 0.03 * exact
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
 def test_frequent_words_bounds(spark, data_root, folder):
     tables_dir = f"{data_root}/{folder}"
     counts = dict(duck(tables_dir).sql(WORDS).fetchall())
@@ -34,7 +34,7 @@ def test_frequent_words_bounds(spark, data_root, folder):
     assert all(counts[w] >= 0.0005 * total and abs(c - counts[w]) <= 0.01 * counts[w] for w, c in got.items())
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
 def test_distinct_users_within_five_percent(spark, data_root, folder):
     tables_dir = f"{data_root}/{folder}"
     exact = dict(
@@ -61,7 +61,7 @@ def test_distinct_users_within_five_percent(spark, data_root, folder):
     assert all(abs(got[h] - exact[h]) <= 0.05 * exact[h] for h in exact)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
 def test_quantile_ranks(spark, data_root, folder):
     tables_dir = f"{data_root}/{folder}"
     values = dict(
