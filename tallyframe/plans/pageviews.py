@@ -94,16 +94,19 @@ def load_page_views(
     Events without user id or time are set aside at ``quarantine_path``.
     Re-sent events collapse so the last write per cell wins; when an
     ``existing`` table is given, its rows rank below every event and are
-    merged in. The table is written in row-key order. The collapsed events
-    are materialized once as a reliable checkpoint, which the merge's size
-    check, its joins and the range sampling of the write all read back.
+    merged in. The table is written in row-key order.
+
+    Without an existing table the collapse feeds the range-partitioned write
+    directly; its range sampling shares the aggregation's shuffle. With one,
+    the collapsed events are first materialized as a reliable checkpoint,
+    because the merge's size check, its joins and the write all read them.
     """
     inputs = [events] + ([existing] if existing is not None else [])
     keyed.refuse_own_input(inputs, output_path)
     keyed.write_quarantine(pageviews.unkeyable(events), quarantine_path)
-    table = materialize(latest_cells(events))
+    table = latest_cells(events)
     if existing is not None:
-        table = upsert.merge_latest(existing, table, KEY, CELLS)
+        table = upsert.merge_latest(existing, materialize(table), KEY, CELLS)
     keyed.write_keyed_table(table, KEY, output_path)
 
 
