@@ -38,7 +38,13 @@ def refuse_own_input(inputs: list[DataFrame], path: str) -> None:
 
 def write_keyed_table(df: DataFrame, key: str, path: str, num_partitions: int | None = None) -> None:
     """Write ``df`` to ``path`` laid out in ``key`` order; fails if ``path``
-    exists."""
+    exists.
+
+    Without ``num_partitions`` the range count comes from
+    ``spark.sql.shuffle.partitions`` and adaptive execution merges adjacent
+    small ranges up to its advisory partition size, so file sizes follow the
+    data; give the session at least table size / advisory size partitions.
+    """
     ranged = df.repartitionByRange(num_partitions, key) if num_partitions else df.repartitionByRange(key)
     ranged.sortWithinPartitions(key).write.mode("errorifexists").parquet(path)
 
