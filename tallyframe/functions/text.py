@@ -13,20 +13,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The only word delimiters: space, tab, line feed, carriage return, form feed.
-DELIMITER_PATTERN = "[ \t\n\r\f]+"
+DELIMITERS = " \t\n\r\f"
 
 # Removed from every token after splitting (U+201C LEFT DOUBLE QUOTATION MARK).
 REMOVED_MARK = "“"
 
 
+def pieces(line: Column) -> Column:
+    """``line`` split at every delimiter, empty pieces included.
+
+    The other delimiters are first mapped to a space, so the split is on one
+    literal character, which is cheaper than a regular expression. Runs of
+    delimiters, and delimiters at either end, leave empty pieces.
+    """
+    return F.split(F.translate(line, DELIMITERS[1:], " " * (len(DELIMITERS) - 1)), " ")
+
+
 def raw_tokens(line: Column) -> Column:
     """Array of the non-empty whitespace-delimited tokens of ``line``.
 
-    ``split`` leaves an empty first or last element when the line starts or
-    ends with a delimiter, and returns ``[""]`` for an empty line; those are
-    dropped here, before any character is removed from a token.
+    Empty pieces are dropped here, before any character is removed from a
+    token, so a token made only of quotation marks still counts.
     """
-    return F.filter(F.split(line, DELIMITER_PATTERN), lambda t: F.length(t) > 0)
+    return F.filter(pieces(line), lambda t: F.length(t) > 0)
 
 
 def clean_token(token: Column) -> Column:

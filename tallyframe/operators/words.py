@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.text import DELIMITER_PATTERN, clean_token
+from tallyframe.functions.text import clean_token, pieces
 
 
 def tokens(lines: DataFrame, column: str = "value") -> DataFrame:
@@ -23,7 +23,7 @@ def tokens(lines: DataFrame, column: str = "value") -> DataFrame:
     marks are removed, so a lone mark still yields the empty word.
     """
     return (
-        lines.select(F.explode(F.split(F.col(column), DELIMITER_PATTERN)).alias("token"))
+        lines.select(F.explode(pieces(F.col(column))).alias("token"))
         .where(F.length("token") > 0)
         .select(clean_token(F.col("token")).alias("word"))
     )
