@@ -29,20 +29,15 @@ def pieces(line: Column) -> Column:
     return F.split(F.translate(line, DELIMITERS[1:], " " * (len(DELIMITERS) - 1)), " ")
 
 
-def raw_tokens(line: Column) -> Column:
-    """Array of the non-empty whitespace-delimited tokens of ``line``.
-
-    Empty pieces are dropped here, before any character is removed from a
-    token, so a token made only of quotation marks still counts.
-    """
-    return F.filter(pieces(line), lambda t: F.length(t) > 0)
-
-
 def clean_token(token: Column) -> Column:
     """Token with every left double quotation mark removed."""
     return F.replace(token, F.lit(REMOVED_MARK), F.lit(""))
 
 
 def words(line: Column) -> Column:
-    """Array of the words of ``line``, in order, quotation marks removed."""
-    return F.transform(raw_tokens(line), clean_token)
+    """Array of the words of ``line``, in order, quotation marks removed.
+
+    Empty pieces are dropped before any character is removed from a token,
+    so a token made only of quotation marks stays as an empty word.
+    """
+    return F.transform(F.filter(pieces(line), lambda t: F.length(t) > 0), clean_token)

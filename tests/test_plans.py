@@ -65,4 +65,5 @@ def test_broadcast_merge_does_not_shuffle_stored_rows(spark, data_root):
     p = plan(merged)
     assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p
     merged = upsert.merge_latest(stored, updates, "row_key", ["user_id", "page"], broadcast_max_rows=0)
-    assert "BroadcastHashJoin" not in plan(merged) or "FullOuter" in plan(merged)
+    p = plan(merged)
+    assert "FullOuter" in p and "BroadcastHashJoin" not in p

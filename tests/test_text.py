@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tallyframe.functions.text import words as line_words
 from tallyframe.operators import words
 from tallyframe.plans import text
 
@@ -93,3 +94,10 @@ def test_distinct_word_estimate_close(spark):
     df = spark.range(20000).select(F.concat_ws(" ", F.col("id").cast("string"), F.lit("the")).alias("value"))
     est = words.estimate_distinct_words(df).first()[0]
     assert abs(est - 20001) / 20001 < 0.03
+
+
+def test_words_of_a_line(spark, lines):
+    got = [r[0] for r in lines.select(line_words(F.col("value"))).collect()]
+    assert got[0] == ["the", "cat", "the", "The"]
+    assert got[1] == ["the", "cat”", ""]
+    assert got[2] == []
