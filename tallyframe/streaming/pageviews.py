@@ -216,18 +216,24 @@ def start_late_view_windows(
     """Hourly event-time view counts, each window emitted once when closed.
 
     The watermark trails the largest event time seen by ``lateness``;
-    events older than it are dropped, re-sent events within it are counted
-    once, and a window is appended to the table at ``output`` when the
-    watermark passes its end, after which its state is freed. Windows still
-    open at the end of the input are not emitted.
+    events older than it are dropped. Two chained stateful aggregations in
+    append mode: the first groups by window and row key, so copies of a
+    re-sent view count once and are pre-aggregated per partition before the
+    shuffle; the second counts keys per window. A window is appended to the
+    table at ``output`` when the watermark passes its end, after which its
+    state is freed. Windows still open at the end of the input are not
+    emitted.
     """
     views = _timed_views(read_file_stream(spark, source, VIEW_EVENTS_SCHEMA, max_files_per_trigger))
-    windows = (
+    keys = (
         views.withWatermark("event_time", lateness)
-        .dropDuplicatesWithinWatermark(["row_key"])
-        .groupBy(F.window("event_time", "1 hour"))
+        .groupBy(F.window("event_time", "1 hour"), "row_key")
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
+    windows = (
+        keys.groupBy(F.window(F.window_time("window"), "1 hour").alias("hour"))
         .agg(F.count(F.lit(1)).alias("view_count"))
-        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "view_count")
+        .select(F.col("hour.start").alias("window_start"), F.col("hour.end").alias("window_end"), "view_count")
     )
     writer = windows.writeStream.outputMode("append").format("parquet").option("path", output)
     return start(writer, checkpoint, available_now, interval)
