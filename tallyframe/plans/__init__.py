@@ -14,6 +14,6 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """Text of the SQL file ``<name>.sql`` that lies beside the jobs."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
