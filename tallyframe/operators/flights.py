@@ -59,13 +59,20 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return with_fields(lines.where(~fl.is_header(F.col("value"))))
 
 
+def departure_rule(fields: Column) -> tuple[Column, Column]:
+    """The strict departure rule over a line's fields: the delay of field 15
+    (0 for ``NA``) and whether the line passes (at least 16 fields and field
+    15 either ``NA`` or a 32-bit integer)."""
+    delay = fl.delay_or_missing(fl.field(fields, fl.DEP_DELAY))
+    return delay, (F.size(fields) >= fl.DEPARTURE_FIELDS) & delay.isNotNull()
+
+
 def departure_delays(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     """``flight_number, dep_delay`` for every line passing the strict rule:
     at least 16 fields and field 15 either ``NA`` (0) or a 32-bit integer."""
     _check_policy(on_error)
     rows = data_lines(lines)
-    delay = fl.delay_or_missing(fl.field(F.col("fields"), fl.DEP_DELAY))
-    valid = (F.size("fields") >= fl.DEPARTURE_FIELDS) & delay.isNotNull()
+    delay, valid = departure_rule(F.col("fields"))
     rows = _enforce(rows.withColumn("dep_delay", delay), valid, on_error, "malformed flight line")
     return rows.select(fl.field(F.col("fields"), fl.FLIGHT_NUMBER).alias("flight_number"), "dep_delay")
 
@@ -135,8 +142,7 @@ def flight_delay_summary(lines: DataFrame) -> DataFrame:
     """
     rows = data_lines(lines).where(F.size("fields") >= fl.FLIGHT_NUMBER_FIELDS)
     f = F.col("fields")
-    dep = fl.delay_or_missing(fl.field(f, fl.DEP_DELAY))
-    dep_valid = (F.size("fields") >= fl.DEPARTURE_FIELDS) & dep.isNotNull()
+    dep, dep_valid = departure_rule(f)
     arr = F.coalesce(fl.strict_int(fl.field(f, fl.ARR_DELAY)), F.lit(0))
     per_flight = rows.groupBy(fl.field(f, fl.FLIGHT_NUMBER).alias("flight_number")).agg(
         F.sum(F.when(dep_valid, dep)).cast("long").alias("dep_total"),
@@ -199,9 +205,8 @@ def validate_flight_lines(lines: DataFrame) -> DataFrame:
     f = F.col("fields")
     header = fl.is_header(F.col("value"))
     n = F.size(f)
-    dep = fl.delay_or_missing(fl.field(f, fl.DEP_DELAY))
+    dep, valid = departure_rule(f)
     arr = fl.delay_or_missing(fl.field(f, fl.ARR_DELAY))
-    valid = (n >= fl.DEPARTURE_FIELDS) & dep.isNotNull()
     return with_fields(distinct_lines).select(
         "file_name",
         "line_offset",
@@ -246,11 +251,10 @@ def file_delay_totals(lines: DataFrame) -> DataFrame:
     """``file_name, flight_number, total_dep_delay``: the departure totals one
     run over each source file would produce (strict rule, invalid lines
     skipped)."""
-    rows = data_lines(lines)
-    delay = fl.delay_or_missing(fl.field(F.col("fields"), fl.DEP_DELAY))
-    valid = (F.size("fields") >= fl.DEPARTURE_FIELDS) & delay.isNotNull()
+    delay, valid = departure_rule(F.col("fields"))
     return (
-        rows.where(valid)
+        data_lines(lines)
+        .where(valid)
         .groupBy("file_name", fl.field(F.col("fields"), fl.FLIGHT_NUMBER).alias("flight_number"))
         .agg(F.sum(delay).cast("long").alias("total_dep_delay"))
     )
@@ -259,10 +263,8 @@ def file_delay_totals(lines: DataFrame) -> DataFrame:
 def rejected_departure_lines(lines: DataFrame) -> DataFrame:
     """Non-header lines the strict departure rule rejects, with their origin
     (``file_name, line_offset, value``), for quarantine."""
-    rows = data_lines(lines)
-    delay = fl.delay_or_missing(fl.field(F.col("fields"), fl.DEP_DELAY))
-    valid = (F.size("fields") >= fl.DEPARTURE_FIELDS) & delay.isNotNull()
-    return rows.where(~valid).select("file_name", "line_offset", "value")
+    _, valid = departure_rule(F.col("fields"))
+    return data_lines(lines).where(~valid).select("file_name", "line_offset", "value")
 
 
 def lines_without_flight_number(lines: DataFrame) -> DataFrame:
