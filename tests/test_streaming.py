@@ -131,3 +131,42 @@ def test_flight_record_ingest_exactly_once(spark, scratch):
     assert got.count() == 4
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
     assert got.where(F.col("file_name") == "f2").count() == 3
+
+
+def test_abrupt_stop_then_resume(spark, scratch):
+    """Stop continuously running queries without waiting for a batch to end,
+    then resume from the same checkpoints: counts and cells equal the batch
+    jobs, so nothing was lost or applied twice."""
+    import time
+
+    landing = os.path.join(scratch, "in")
+    text_rows = [(f"t{i}", j, f"w{j % 3} “x common") for i in range(4) for j in range(50)]
+    event_rows = [(i, f"u{i % 7}", f"/p{i % 5}" if i % 4 else None, 1000 * (i % 11), i) for i in range(200)]
+    for i in range(4):
+        arrive(spark, text_rows[i * 50:(i + 1) * 50], LINE_SCHEMA, os.path.join(landing, "text"), f"{i:03d}")
+        arrive(spark, event_rows[i * 50:(i + 1) * 50], EVENT_SCHEMA, os.path.join(landing, "events"), f"{i:03d}")
+    running = [
+        swords.start_word_count(
+            spark, f"{landing}/text/*", f"{scratch}/ck1", f"{scratch}/out1", max_files_per_trigger=1,
+            available_now=False, interval="0 seconds",
+        ),
+        spageviews.start_page_view_ingest(
+            spark, f"{landing}/events/*", f"{scratch}/ck2", f"{scratch}/out2", f"{scratch}/rej2",
+            max_files_per_trigger=1, available_now=False, interval="0 seconds",
+        ),
+    ]
+    deadline = time.time() + 60
+    while time.time() < deadline and any(q.lastProgress is None for q in running):
+        time.sleep(0.2)
+    for q in running:
+        q.stop()
+    run(swords.start_word_count(spark, f"{landing}/text/*", f"{scratch}/ck1", f"{scratch}/out1"))
+    run(spageviews.start_page_view_ingest(spark, f"{landing}/events/*", f"{scratch}/ck2", f"{scratch}/out2", f"{scratch}/rej2"))
+    text_df = spark.createDataFrame(text_rows, LINE_SCHEMA)
+    assert sorted(map(tuple, swords.read_word_counts(spark, f"{scratch}/out1").collect())) == sorted(
+        map(tuple, words.count_words(text_df).collect())
+    )
+    events_df = spark.createDataFrame(event_rows, EVENT_SCHEMA)
+    assert sorted(map(tuple, spageviews.read_page_view_table(spark, f"{scratch}/out2").collect())) == sorted(
+        map(tuple, view_jobs.latest_cells(events_df).collect())
+    )
