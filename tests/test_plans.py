@@ -9,6 +9,7 @@ import io
 import re
 
 from tallyframe.operators import upsert
+from tallyframe.operators.flights import file_delay_totals
 from tallyframe.plans import flights, pageviews, text
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -67,3 +68,16 @@ def test_broadcast_merge_does_not_shuffle_stored_rows(spark, data_root):
     merged = upsert.merge_latest(stored, updates, "row_key", ["user_id", "page"], broadcast_max_rows=0)
     p = plan(merged)
     assert "FullOuter" in p and "BroadcastHashJoin" not in p
+
+
+def test_aggregations_pre_aggregate_before_the_shuffle(spark, data_root):
+    tables_dir = f"{data_root}/sf0.01"
+    for job, partial in (
+        (text.word_count, "partial_count"),
+        (flights.departure_delay_totals, "partial_sum"),
+        (lambda spark, d: file_delay_totals(spark.read.parquet(f"{d}/flight_lines.parquet")), "partial_sum"),
+        (pageviews.events_to_hourly_views, "partial_count"),
+        (pageviews.resent_view_events, "partial_count"),
+    ):
+        p = plan(job(spark, tables_dir))
+        assert partial in p, partial
