@@ -9,13 +9,33 @@ row never erases an older value.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest number of update rows that may be broadcast to the executors; beyond
-# it the merge shuffles both sides instead.
+# Largest update side that may be broadcast to the executors, in rows and in
+# bytes of column data; beyond either bound the merge shuffles both sides.
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+DEFAULT_BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+
+FIXED_WIDTH_BYTES = 8
+
+
+def measured_size(df: DataFrame) -> tuple[int, int]:
+    """``(rows, bytes)`` of ``df`` in one aggregate pass: bytes count every
+    string and binary value at its length and any other value at 8 bytes, a
+    bound on what a broadcast of ``df`` has to ship."""
+    widths = []
+    for field in df.schema.fields:
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            widths.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)))
+        else:
+            widths.append(F.lit(FIXED_WIDTH_BYTES))
+    row_bytes = reduce(lambda a, b: a + b, widths, F.lit(0)).cast("long")
+    rows, size = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(row_bytes), F.lit(0))).first()
+    return int(rows), int(size)
 
 
 def latest_values(rows: DataFrame, key: str, columns: Sequence[str], order: Column | str) -> DataFrame:
@@ -38,6 +58,7 @@ def merge_latest(
     key: str,
     columns: Sequence[str],
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    broadcast_max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES,
 ) -> DataFrame:
     """Apply ``updates`` (one row per key) on top of ``stored`` (one row per
     key): every update ranks above every stored value.
@@ -47,11 +68,12 @@ def merge_latest(
     keep their stored value (NULL for new keys); stored keys without an update
     pass through unchanged. The result has one row per key of either input.
 
-    When the update side holds at most ``broadcast_max_rows`` rows (counted
-    first), it is broadcast: the stored table streams through a left join
-    without being shuffled, and the new keys are found by semi- and anti-joins
-    that touch only the stored key column. Above that bound both sides are
-    shuffled on the key and combined with a full outer join.
+    The update side is measured first (rows and bytes of column data, one
+    aggregate pass; pass it materialized). Within both bounds it is
+    broadcast: the stored table streams through a left join without being
+    shuffled, and the new keys are found by semi- and anti-joins that touch
+    only the stored key column. Beyond either bound both sides are shuffled
+    on the key and combined with a full outer join.
     """
     new_cols = [c for c in columns if c not in stored.columns]
     upd = updates.select(F.col(key).alias("__key"), *[F.col(c).alias(f"__new_{c}") for c in columns])
@@ -68,7 +90,8 @@ def merge_latest(
         out += [F.col(f"__new_{c}").alias(c) for c in new_cols]
         return joined.select(*out)
 
-    if updates.count() <= broadcast_max_rows:
+    rows, size = measured_size(upd)
+    if rows <= broadcast_max_rows and size <= broadcast_max_bytes:
         small = F.broadcast(upd)
         touched = project(stored.join(small, stored[key] == small["__key"], "left"), F.col(key), F.col)
         hit = stored.select(F.col(key).alias("__key")).join(F.broadcast(upd.select("__key")), "__key", "left_semi")

@@ -120,6 +120,12 @@ def test_latest_values_ignore_nulls(spark):
     assert (r.user_id, r.page) == ("b", "p2")
 
 
+def test_measured_size(spark):
+    df = spark.createDataFrame([(b"ab", "xyz", 1), (None, "é", None)], "k binary, s string, n bigint")
+    assert upsert.measured_size(df) == (2, 2 + 3 + 8 + 0 + 2 + 8)
+    assert upsert.measured_size(df.limit(0)) == (0, 0)
+
+
 @pytest.mark.parametrize("broadcast_max_rows", [0, 1000])
 def test_merge_paths_agree(spark, broadcast_max_rows):
     stored = spark.createDataFrame(

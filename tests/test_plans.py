@@ -65,7 +65,7 @@ def test_broadcast_merge_does_not_shuffle_stored_rows(spark, data_root):
     merged = upsert.merge_latest(stored, updates, "row_key", ["user_id", "page"], broadcast_max_rows=100)
     p = plan(merged)
     assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p
-    merged = upsert.merge_latest(stored, updates, "row_key", ["user_id", "page"], broadcast_max_rows=0)
+    merged = upsert.merge_latest(stored, updates, "row_key", ["user_id", "page"], broadcast_max_bytes=10)
     p = plan(merged)
     assert "FullOuter" in p and "BroadcastHashJoin" not in p
 
