@@ -74,6 +74,10 @@ def merge_latest(
     shuffled, and the new keys are found by semi- and anti-joins that touch
     only the stored key column. Beyond either bound both sides are shuffled
     on the key and combined with a full outer join.
+
+    The broadcast plan reads ``stored`` twice, so write (or checkpoint) a
+    merged result before merging into it again rather than chaining merges
+    in one plan.
     """
     new_cols = [c for c in columns if c not in stored.columns]
     upd = updates.select(F.col(key).alias("__key"), *[F.col(c).alias(f"__new_{c}") for c in columns])
