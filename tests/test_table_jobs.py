@@ -39,3 +39,22 @@ def test_page_view_upsert_is_idempotent(spark, data_root, scratch):
     second = os.path.join(scratch, "v2")
     view_jobs.load_page_views(events, second, os.path.join(scratch, "q2"), existing=spark.read.parquet(first))
     assert as_rows(spark.read.parquet(first).collect()) == as_rows(spark.read.parquet(second).collect())
+
+
+def test_word_report_order_on_the_corpus(spark, data_root, scratch):
+    from conftest import duck
+    from tallyframe.plans import sql_statement, text
+
+    tables_dir = f"{data_root}/sf0.01"
+    path = os.path.join(scratch, "report")
+    text.write_word_report(tables.text_lines(spark, tables_dir), path)
+    parts = sorted(f for f in os.listdir(path) if f.startswith("part-"))
+    lines = []
+    for part in parts:
+        with open(os.path.join(path, part), "rb") as handle:
+            lines += handle.read().decode("utf-8").split("\n")[:-1]
+    keys = [line.rsplit("\t", 1)[0].encode("utf-8") for line in lines]
+    assert all(a < b for a, b in zip(keys, keys[1:]))
+    got = sorted((line.rsplit("\t", 1)[0], int(line.rsplit("\t", 1)[1])) for line in lines)
+    expected = sorted(duck(tables_dir).sql(sql_statement("word_counts")).fetchall())
+    assert got == expected
