@@ -11,6 +11,7 @@ exist); otherwise its first rows are printed.
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from pyspark.sql import SparkSession
 
@@ -19,10 +20,17 @@ from tallyframe.plans import flights, pageviews, text
 JOB_MODULES = (text, flights, pageviews)
 
 
+def is_job(candidate) -> bool:
+    """A job is a public function taking ``(spark, tables_dir)``."""
+    if not inspect.isfunction(candidate) or candidate.__name__.startswith("_"):
+        return False
+    return list(inspect.signature(candidate).parameters)[:2] == ["spark", "tables_dir"]
+
+
 def find_job(name: str):
     for module in JOB_MODULES:
         job = getattr(module, name, None)
-        if callable(job) and not name.startswith("_"):
+        if job is not None and is_job(job):
             return job
     raise SystemExit(f"no job named {name!r}")
 

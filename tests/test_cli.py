@@ -14,6 +14,8 @@ def test_find_job():
     assert find_job("page_views_by_hour") is pageviews.page_views_by_hour
     with pytest.raises(SystemExit):
         find_job("no_such_job")
+    with pytest.raises(SystemExit):
+        find_job("refresh_totals")  # a helper over DataFrames, not a job
 
 
 def test_run_writes_output(spark, data_root, scratch):
