@@ -293,6 +293,13 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
 FILE_MONTH_PATTERN = r"(^|/)([0-9]{4})/([0-9]{2})/"
 
 
+def file_month(file_name: Column) -> Column:
+    """``YYYY-MM`` of a file's ``<year>/<month>/`` folders, NULL without them."""
+    year = F.regexp_extract(file_name, FILE_MONTH_PATTERN, 2)
+    month = F.regexp_extract(file_name, FILE_MONTH_PATTERN, 3)
+    return F.when(year != "", F.concat_ws("-", year, month))
+
+
 def misfiled_lines(lines: DataFrame) -> DataFrame:
     """Distinct lines whose record month differs from the month folder of
     the file holding them.
@@ -307,12 +314,10 @@ def misfiled_lines(lines: DataFrame) -> DataFrame:
     f = F.col("fields")
     year = fl.strict_int(fl.field(f, fl.YEAR))
     month = fl.strict_int(fl.field(f, fl.MONTH))
-    file_year = F.regexp_extract("file_name", FILE_MONTH_PATTERN, 2)
-    file_month = F.regexp_extract("file_name", FILE_MONTH_PATTERN, 3)
     judged = data_lines(lines).select(
         "file_name",
         "line_offset",
-        F.when(file_year != "", F.concat_ws("-", file_year, file_month)).alias("file_month"),
+        file_month(F.col("file_name")).alias("file_month"),
         F.when(year.isNotNull() & month.isNotNull(), F.format_string("%04d-%02d", year, month)).alias("record_month"),
     )
     return judged.where(F.col("file_month") != F.col("record_month")).distinct()

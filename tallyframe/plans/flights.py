@@ -169,16 +169,31 @@ def flight_means_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(output)
 
 
+RECORD_COLUMNS = [
+    "file_name", "line_offset", "year", "month", "day", "flight_number", "tail_number",
+    "arr_delay", "dep_delay", "origin", "dest", "distance", "parse_ok",
+]
+
+
 def write_flight_records(lines: DataFrame, output_path: str) -> None:
-    """Typed flight-record table, damaged lines kept and flagged."""
-    keyed.write_table(flights.parse_flights(lines), output_path)
+    """Typed flight-record table, damaged lines kept and flagged, partitioned
+    by the month folder of each line's source file (``source_month``), so
+    reads of some months skip the rest. There are few distinct months, so
+    each task writes to few folders."""
+    records = flights.parse_flights(lines).withColumn("source_month", flights.file_month(F.col("file_name")))
+    records.write.mode("errorifexists").partitionBy("source_month").parquet(output_path)
+
+
+def read_flight_records(spark: SparkSession, path: str) -> DataFrame:
+    """The typed flight-record table without its partition column."""
+    return spark.read.parquet(path).select(*RECORD_COLUMNS)
 
 
 def flight_record_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed flight records written as a table and read back."""
     output = run_path(spark, "flight_records")
     write_flight_records(tables.flight_lines(spark, tables_dir), output)
-    return spark.read.parquet(output)
+    return read_flight_records(spark, output)
 
 
 def duplicate_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

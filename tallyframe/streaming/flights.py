@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.operators import flights
@@ -76,8 +77,17 @@ def start_flight_record_ingest(
     The file sink commits each micro-batch's files in its own log, and the
     checkpoint records which input files each batch read, so across stops
     and restarts each input row yields exactly one record; readers of
-    ``output`` see only committed files.
+    ``output`` see only committed files. Records are partitioned by the
+    month folder of their source file (``source_month``).
     """
     lines = read_file_stream(spark, source, LINES_SCHEMA, max_files_per_trigger)
-    records = flights.parse_flights(lines).select(*RECORD_COLUMNS)
-    return start(records.writeStream.format("parquet").option("path", output), checkpoint, available_now, interval)
+    records = flights.parse_flights(lines).select(
+        *RECORD_COLUMNS, flights.file_month(F.col("file_name")).alias("source_month")
+    )
+    writer = records.writeStream.format("parquet").option("path", output).partitionBy("source_month")
+    return start(writer, checkpoint, available_now, interval)
+
+
+def read_ingested_records(spark: SparkSession, output: str) -> DataFrame:
+    """Committed records of the ingest, without the partition column."""
+    return spark.read.parquet(output).select(*RECORD_COLUMNS)

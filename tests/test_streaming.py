@@ -127,7 +127,7 @@ def test_flight_record_ingest_exactly_once(spark, scratch):
         run(sflights.start_flight_record_ingest(spark, f"{landing}/*", ck, out))
     everything = spark.createDataFrame([r for w in waves for r in w], LINE_SCHEMA)
     expected = flights.parse_flights(everything).select(*sflights.RECORD_COLUMNS)
-    got = spark.read.parquet(out)
+    got = sflights.read_ingested_records(spark, out)
     assert got.count() == 4
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
     assert got.where(F.col("file_name") == "f2").count() == 3
