@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -108,7 +110,15 @@ def start_key_stage(
     return start(events.writeStream.foreachBatch(write_batch), checkpoint, available_now, interval)
 
 
-def _two_stages(spark, source, checkpoint, max_files_per_trigger, available_now, interval, second_stage):
+def _two_stages(
+    spark: SparkSession,
+    source: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None,
+    available_now: bool,
+    interval: str | None,
+    second_stage: Callable[[DataFrame, str], StreamingQuery],
+) -> StreamingQuery | list[StreamingQuery]:
     """Run the key stage, then ``second_stage`` over its output. When only
     available input is processed, the key stage finishes first so that the
     second stage sees all of its output; otherwise both keep running."""
