@@ -27,6 +27,23 @@ from tallyframe.sources.keyed import write_keyed_table
 BATCH_COLUMN = "batch_id"
 
 
+def session_for_state(spark: SparkSession, state_partitions: int | None) -> SparkSession:
+    """The session a streaming query is built in.
+
+    Stateful operators partition their state by ``spark.sql.shuffle.partitions``
+    and keep that count for the life of the checkpoint, committing one
+    state file per partition and batch. ``state_partitions`` sizes it for
+    one query without touching the caller's session: the query is built in
+    a new session that shares the SparkContext but has its own SQL settings.
+    ``None`` uses the caller's session as it is.
+    """
+    if not state_partitions:
+        return spark
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    return session
+
+
 def read_file_stream(
     spark: SparkSession, source: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:

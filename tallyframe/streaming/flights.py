@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyframe.operators import flights
 from tallyframe.operators.upsert import merge_latest
 from tallyframe.sources.tables import LINES_SCHEMA
-from tallyframe.streaming.common import publisher, read_file_stream, read_latest, start
+from tallyframe.streaming.common import publisher, read_file_stream, read_latest, session_for_state, start
 
 RECORD_COLUMNS = ["file_name", "line_offset", "flight_number", "arr_delay", "dep_delay", "distance", "parse_ok"]
 
@@ -23,6 +23,7 @@ def start_departure_totals(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Keep per-flight departure totals current as lines arrive.
 
@@ -33,6 +34,7 @@ def start_departure_totals(
     name and offset, to ``rejected_output`` through the exactly-once file
     sink.
     """
+    spark = session_for_state(spark, state_partitions)
     lines = read_file_stream(spark, source, LINES_SCHEMA, max_files_per_trigger)
     totals = flights.departure_delay_totals(lines, on_error="drop")
     totals_query = start(
@@ -70,6 +72,7 @@ def start_flight_record_ingest(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append typed flight records for every line arriving under ``source``
     to the table at ``output``.
@@ -80,6 +83,7 @@ def start_flight_record_ingest(
     ``output`` see only committed files. Records are partitioned by the
     month folder of their source file (``source_month``).
     """
+    spark = session_for_state(spark, state_partitions)
     lines = read_file_stream(spark, source, LINES_SCHEMA, max_files_per_trigger)
     records = flights.parse_flights(lines).select(
         *RECORD_COLUMNS, flights.file_month(F.col("file_name")).alias("source_month")

@@ -20,6 +20,7 @@ from tallyframe.streaming.common import (
     read_changes,
     read_file_stream,
     read_latest,
+    session_for_state,
     start,
 )
 
@@ -46,6 +47,7 @@ def start_page_view_ingest(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Load arriving events into the keyed page-view table.
 
@@ -56,6 +58,7 @@ def start_page_view_ingest(
     nothing. The table is the per-cell value with the largest seq over all
     batches, which equals a one-shot load whatever the arrival order.
     """
+    spark = session_for_state(spark, state_partitions)
     events = read_file_stream(spark, source, VIEW_EVENTS_SCHEMA, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -88,6 +91,7 @@ def start_key_stage(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """First stage of the distinct-view counts: each micro-batch's distinct
     ``row_key, ts_ms`` pairs of keyable events, appended under
@@ -99,6 +103,7 @@ def start_key_stage(
     send every copy of a hot key to one task. A replayed batch appends its
     keys again, which the second stage's deduplication absorbs.
     """
+    spark = session_for_state(spark, state_partitions)
     events = read_file_stream(spark, source, VIEW_EVENTS_SCHEMA, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -141,6 +146,7 @@ def start_hourly_views(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     interval: str | None = None,
+    state_partitions: int | None = None,
 ):
     """Keep distinct-key view counts per hour of day current.
 
@@ -150,6 +156,7 @@ def start_hourly_views(
     counted again however late it arrives. The per-hour counts are a stateful
     aggregation published per batch to ``output``.
     """
+    spark = session_for_state(spark, state_partitions)
 
     def count_stage(keys: DataFrame, stage_checkpoint: str) -> StreamingQuery:
         counts = keys.groupBy(rk.hour_of_day(rk.view_time(F.col("ts_ms")), tz).alias("hour_of_day")).agg(
@@ -184,6 +191,7 @@ def start_clock_hour_views(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     interval: str | None = None,
+    state_partitions: int | None = None,
 ):
     """Keep distinct-key view counts per UTC calendar hour current, late
     events included in their own hour.
@@ -193,6 +201,7 @@ def start_clock_hour_views(
     publishes the windows whose counts changed. There is no watermark, so no
     event is dropped for lateness.
     """
+    spark = session_for_state(spark, state_partitions)
 
     def count_stage(keys: DataFrame, stage_checkpoint: str) -> StreamingQuery:
         ts = F.col("ts_ms")
@@ -222,6 +231,7 @@ def start_late_view_windows(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Hourly event-time view counts, each window emitted once when closed.
 
@@ -234,6 +244,7 @@ def start_late_view_windows(
     state is freed. Windows still open at the end of the input are not
     emitted.
     """
+    spark = session_for_state(spark, state_partitions)
     views = _timed_views(read_file_stream(spark, source, VIEW_EVENTS_SCHEMA, max_files_per_trigger))
     keys = (
         views.withWatermark("event_time", lateness)

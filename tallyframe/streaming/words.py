@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.operators.words import count_words
 from tallyframe.sources.tables import LINES_SCHEMA
-from tallyframe.streaming.common import publisher, read_file_stream, read_latest, start
+from tallyframe.streaming.common import publisher, read_file_stream, read_latest, session_for_state, start
 
 
 def start_word_count(
@@ -18,6 +18,7 @@ def start_word_count(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep word counts of every line arriving under ``source`` current.
 
@@ -27,6 +28,7 @@ def start_word_count(
     ``output``. After a restart from the same checkpoint no line is counted
     twice or missed.
     """
+    spark = session_for_state(spark, state_partitions)
     counts = count_words(read_file_stream(spark, source, LINES_SCHEMA, max_files_per_trigger))
     writer = counts.writeStream.outputMode("update").foreachBatch(publisher(output))
     return start(writer, checkpoint, available_now, interval)
