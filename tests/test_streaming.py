@@ -170,3 +170,14 @@ def test_abrupt_stop_then_resume(spark, scratch):
     assert sorted(map(tuple, spageviews.read_page_view_table(spark, f"{scratch}/out2").collect())) == sorted(
         map(tuple, view_jobs.latest_cells(events_df).collect())
     )
+
+
+def test_state_partitions_leave_the_session_alone(spark):
+    from tallyframe.streaming.common import session_for_state
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    session = session_for_state(spark, 3)
+    assert session.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert session.sparkContext is spark.sparkContext
+    assert session_for_state(spark, None) is spark
