@@ -321,3 +321,26 @@ def misfiled_lines(lines: DataFrame) -> DataFrame:
         F.when(year.isNotNull() & month.isNotNull(), F.format_string("%04d-%02d", year, month)).alias("record_month"),
     )
     return judged.where(F.col("file_month") != F.col("record_month")).distinct()
+
+
+def line_status_by_file(lines: DataFrame) -> DataFrame:
+    """Per source file: ``lines`` (distinct lines), ``header_lines``,
+    ``valid_lines``, ``rejected_lines`` (strict departure rule) and
+    ``clean_records`` (tolerant parse flag true), an ingestion health report.
+
+    Built on ``validate_flight_lines``; the per-file counts are a second,
+    partially aggregated grouping, so a file holding a large share of all
+    lines costs one row per partition in the shuffle.
+    """
+    status = validate_flight_lines(lines)
+
+    def count_where(condition: Column) -> Column:
+        return F.count(F.when(condition, F.lit(1)))
+
+    return status.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        count_where(F.col("status") == "header").alias("header_lines"),
+        count_where(F.col("status") == "valid").alias("valid_lines"),
+        count_where(F.col("status") == "rejected").alias("rejected_lines"),
+        count_where(F.col("parse_ok")).alias("clean_records"),
+    )

@@ -204,3 +204,8 @@ def duplicate_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def misfiled_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flight lines whose record month differs from their file's month."""
     return flights.misfiled_lines(tables.flight_lines(spark, tables_dir))
+
+
+def flight_line_status_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source file: distinct, header, valid, rejected and clean lines."""
+    return flights.line_status_by_file(tables.flight_lines(spark, tables_dir))

@@ -211,3 +211,10 @@ def test_misfiled_lines(spark):
     df = spark.createDataFrame(rows, "file_name string, line_offset bigint, value string")
     got = sorted(tuple(r) for r in flights.misfiled_lines(df).collect())
     assert got == [("ontime/2008/03/a.csv", 10, "2008-03", "2008-02"), ("ontime/2008/12/b.csv", 0, "2008-12", "2009-01")]
+
+
+def test_line_status_by_file(spark):
+    a = frame(spark, CLEAN[:3] + DAMAGED[:2], "ontime/a.csv")
+    b = frame(spark, DAMAGED[6:], "ontime/b.csv")
+    got = {r.file_name: tuple(r)[1:] for r in flights.line_status_by_file(a.union(a).union(b)).collect()}
+    assert got == {"ontime/a.csv": (5, 1, 3, 1, 2), "ontime/b.csv": (2, 0, 0, 2, 0)}
