@@ -9,4 +9,7 @@ Sub-packages:
 - ``sources``: table schemas and readers, report and keyed-table writers.
 - ``plans``: end-to-end jobs over a folder of tables, returning DataFrames.
 - ``streaming``: Structured Streaming versions of the jobs.
+
+``python -m tallyframe <job> <tables_dir>`` runs any job from the command
+line.
 """
