@@ -290,14 +290,16 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
 
 
 # Year and month folders of a source file, e.g. ``ontime/2008/03/part.csv``.
-FILE_MONTH_PATTERN = r"(^|/)([0-9]{4})/([0-9]{2})/"
+FILE_MONTH_PATTERN = r"(^|/)([0-9]{4}/[0-9]{2})/"
 
 
 def file_month(file_name: Column) -> Column:
-    """``YYYY-MM`` of a file's ``<year>/<month>/`` folders, NULL without them."""
-    year = F.regexp_extract(file_name, FILE_MONTH_PATTERN, 2)
-    month = F.regexp_extract(file_name, FILE_MONTH_PATTERN, 3)
-    return F.when(year != "", F.concat_ws("-", year, month))
+    """``YYYY-MM`` of a file's ``<year>/<month>/`` folders, NULL without them.
+
+    One match captures ``YYYY/MM``; the slash then becomes a dash.
+    """
+    folders = F.regexp_extract(file_name, FILE_MONTH_PATTERN, 2)
+    return F.when(folders != "", F.translate(folders, "/", "-"))
 
 
 def misfiled_lines(lines: DataFrame) -> DataFrame:
