@@ -130,7 +130,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     shared = saved(shared.select("key", "leader"), "near_duplicates")
     met = saved(keyed.join(shared, "key").select("leader", "doc").distinct(), "near_duplicates")
 
-    wanted = met.select("doc").distinct()
+    # A hash join on the small side leaves the texts unsorted.
+    wanted = met.select("doc").distinct().hint("shuffle_hash")
     text = saved(docs.join(wanted, docs.doc_id == wanted.doc).select("doc", "text", F.octet_length("text").alias("size")).dropDuplicates(["doc"]), "near_duplicates")
     sized = met.join(text.select("doc", "size"), "doc")
     blocks = saved(sized.groupBy("leader").agg(F.ceil(F.sum("size") / BLOCK_BYTES).cast("int").alias("blocks")), "near_duplicates")
