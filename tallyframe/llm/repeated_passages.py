@@ -16,6 +16,7 @@ answer to each range is a bit for each name sent, so places are never moved.
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -24,14 +25,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.hashing import mixed, substrings, texts
+from tallyframe.llm.hashing import mixed, substrings
 from tallyframe.llm.storage import saved
 
 #: Names in one range, on average.
 RANGE_NAMES = 3_000_000
 _GRAM = 8
 _LOW = np.uint64(32)
-_SENT = "part int, hash binary, names binary, contexts binary"
+_SENT = "part int, hashes binary, counts binary, names binary, contexts binary"
+#: Names that a task gathers before it sends them.
+_SEND_AT = 500_000
 
 
 class Names(NamedTuple):
@@ -98,18 +101,40 @@ def _second_round(data: np.ndarray, length: int, ranges: int, answers: list[dict
     return np.flatnonzero((again & ~unsettled)[of]), Names(at, substrings(data, length)[at], np.zeros(0, np.uint32))
 
 
+class _Outbox:
+    """Names of several texts on their way to their ranges: for each range the
+    texts' hashes, the number of names of each, and the names and contexts."""
+
+    def __init__(self) -> None:
+        self.size, self.parts = 0, defaultdict(lambda: ([], [], [], []))
+
+    def add(self, key: bytes, found: Names, ranges: int) -> None:
+        for part, own in _ranged(found.names, ranges):
+            contexts = found.contexts[own] if len(found.contexts) else found.contexts
+            for box, x in zip(self.parts[part], (key, np.int32(len(own)), found.names[own], contexts), strict=True):
+                box.append(x if isinstance(x, bytes) else x.tobytes())
+        self.size += len(found.names)
+
+    def rows(self) -> pa.RecordBatch:
+        columns = [pa.array(list(self.parts), pa.int32()), *(pa.array([b"".join(x[k]) for x in self.parts.values()], pa.binary()) for k in range(4))]
+        return pa.RecordBatch.from_arrays(columns, ["part", "hashes", "counts", "names", "contexts"])
+
+
 def _send(ranges: int, name: Callable[[np.ndarray, list[dict]], Names]):
-    """Rows of names by range; a text met again in the same batch is skipped."""
+    """Names by range; a text met again before they are sent is skipped."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        box, seen = _Outbox(), set()
         for batch in batches:
-            seen, rows = set(), []
-            for text, answers in zip(texts(batch.column("text")), batch.column("answers").to_pylist(), strict=True):
-                if (key := hashlib.sha256(text).digest()) not in seen:
+            for text, answers in zip(batch.column("text").to_pylist(), batch.column("answers"), strict=True):
+                data = text.encode()
+                if (key := hashlib.sha256(data).digest()) not in seen:
                     seen.add(key)
-                    found = name(np.frombuffer(text, dtype=np.uint8), answers or [])
-                    rows += [(part, key, found.names[own].tobytes(), found.contexts[own].tobytes() if len(found.contexts) else b"") for part, own in _ranged(found.names, ranges)]
-            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.binary() if k else pa.int32()) for k in range(4)], ["part", "hash", "names", "contexts"])
+                    box.add(key, name(np.frombuffer(data, dtype=np.uint8), answers.as_py() or []), ranges)
+                if box.size >= _SEND_AT:
+                    yield box.rows()
+                    box, seen = _Outbox(), set()
+        yield box.rows()
 
     return run
 
@@ -117,11 +142,18 @@ def _send(ranges: int, name: Callable[[np.ndarray, list[dict]], Names]):
 def _answer(group: pa.Table) -> pa.Table:
     """For each text of a range, which of its names occur again in the range,
     and which of them do so with another context."""
-    first = {key: i for i, key in reversed(list(enumerate(group.column("hash").to_pylist())))}
-    group = group.take(pa.array(sorted(first.values())))
-    sent = [np.frombuffer(x, dtype=np.uint64) for x in group.column("names").to_pylist()]
-    names = np.concatenate(sent)
+    hashes = b"".join(group.column("hashes").to_pylist())
+    keys = [hashes[i : i + 32] for i in range(0, len(hashes), 32)]
+    sizes = np.frombuffer(b"".join(group.column("counts").to_pylist()), dtype=np.int32)
+    names = np.frombuffer(b"".join(group.column("names").to_pylist()), dtype=np.uint64)
     contexts = np.frombuffer(b"".join(group.column("contexts").to_pylist()), dtype=np.uint32)
+    once = {key: i for i, key in enumerate(keys)}
+    if len(once) < len(keys):  # a text that several tasks have sent
+        chosen = np.zeros(len(keys), dtype=bool)
+        chosen[list(once.values())] = True
+        kept = np.repeat(chosen, sizes)
+        keys, sizes, names = [k for k, own in zip(keys, chosen, strict=True) if own], sizes[chosen], names[kept]
+        contexts = contexts[kept] if len(contexts) else contexts
     order = np.argsort(names, kind="stable")
     starts = np.flatnonzero(np.append(True, names[order[1:]] != names[order[:-1]]))
     counts = np.diff(np.append(starts, len(names)))
@@ -130,10 +162,11 @@ def _answer(group: pa.Table) -> pa.Table:
     if len(contexts):
         ranked = contexts[order]
         unsettled[order] = np.repeat(np.minimum.reduceat(ranked, starts) != np.maximum.reduceat(ranked, starts), counts)
-    cuts = np.cumsum([len(x) for x in sent])[:-1]
-    rows = [(np.packbits(a).tobytes(), np.packbits(u).tobytes(), a.any()) for a, u in zip(np.split(again, cuts), np.split(unsettled, cuts), strict=True)]
-    table = pa.table({"hash": group.column("hash"), "part": group.column("part"), "again": pa.array([r[0] for r in rows], pa.binary()), "unsettled": pa.array([r[1] for r in rows], pa.binary())})
-    return table.filter(pa.array([bool(r[2]) for r in rows]))
+    cuts = np.cumsum(sizes)[:-1]
+    split = zip(keys, np.split(again, cuts), np.split(unsettled, cuts), strict=True)
+    rows = [(key, np.packbits(a).tobytes(), np.packbits(u).tobytes()) for key, a, u in split if a.any()]
+    part = pa.array([group.column("part")[0].as_py()] * len(rows), pa.int32())
+    return pa.table([pa.array([r[0] for r in rows], pa.binary()), part, *(pa.array([r[k] for r in rows], pa.binary()) for k in (1, 2))], ["hash", "part", "again", "unsettled"])
 
 
 def _answers(sent: DataFrame) -> DataFrame:
@@ -155,7 +188,8 @@ def _cut(length: int, first_ranges: int, ranges: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for key, text, first, second in zip(*(batch.column(c).to_pylist() for c in ("hash", "text", "answers", "last")), strict=True):
+            for key, text, first, second in zip(*(batch.column(c) for c in ("hash", "text", "answers", "last")), strict=True):
+                key, text, first, second = (x.as_py() for x in (key, text, first, second))
                 data = np.frombuffer(text.encode(), dtype=np.uint8)
                 settled, rest = _second_round(data, length, first_ranges, first)
                 at = np.concatenate([settled, rest.at[_marked(rest.names, ranges, second or [], "again")]])
