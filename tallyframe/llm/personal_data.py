@@ -105,9 +105,10 @@ def _weights(rows: list[tuple[str, int, int]]) -> dict[str, np.ndarray]:
 
 
 def consistent_labels(tokens: Tokens, weights: dict[str, np.ndarray], repeat: float = 4.0, neighbour: float = 0.1, rounds: int = 10) -> np.ndarray:
-    """The likeliest label of each token after loopy message passing; tokens
-    that patterns found keep theirs. ``repeat`` and ``neighbour`` are the
-    potentials for equal labels on the two kinds of links."""
+    """The likeliest label of each token after loopy message passing. Tokens
+    that patterns found keep theirs, and tokens without a like elsewhere in the
+    text get none. ``repeat`` and ``neighbour`` are the potentials for equal
+    labels on the two kinds of links."""
     n, k = len(tokens.spans), len(KINDS) + 1
     own = np.array([weights["labels"] + sum((weights[f] for f in features if f in weights), np.zeros(k)) for features in tokens.features])
     own = np.clip(own - own.max(axis=1, keepdims=True), -12, 0)
@@ -135,7 +136,8 @@ def consistent_labels(tokens: Tokens, weights: dict[str, np.ndarray], repeat: fl
         messages = sent - sent.max(axis=1, keepdims=True)
     belief = own.copy()
     np.add.at(belief, target, messages)
-    return belief.argmax(axis=1)
+    linked = np.isin(np.arange(n), np.array(skips, dtype=np.int64))
+    return np.where(fixed | linked, belief.argmax(axis=1), 0)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +148,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for features, label in zip(tokens.features, tokens.labels.tolist(), strict=True):
                 for feature in (*features, "labels"):
                     counts[feature, label] = counts.get((feature, label), 0) + 1
-        yield pa.RecordBatch.from_arrays([pa.array([f for f, _ in counts], pa.string()), pa.array([x for _, x in counts], pa.int32()), pa.array(counts.values(), pa.int64())], ["feature", "label", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array([f for f, _ in counts], pa.string()), pa.array([x for _, x in counts], pa.int32()), pa.array(list(counts.values()), pa.int64())], ["feature", "label", "n"])
 
 
 def learn_weights(docs: DataFrame, most_docs: int = TRAINING_DOCS, most_features: int = 5_000) -> dict[str, np.ndarray]:
@@ -192,5 +194,4 @@ def personal_data(docs: DataFrame, weights: dict[str, np.ndarray] | None = None)
     digit and phone numbers with a country code. The field only adds spans to
     documents in which a pattern matches. A null or empty text has no spans."""
     weights = weights or learn_weights(docs)
-    out = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_find(weights), "doc_id long, spans array<struct<kind:string,start:long,end:long,base:boolean>>")
-    return out
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_find(weights), "doc_id long, spans array<struct<kind:string,start:long,end:long,base:boolean>>")

@@ -21,8 +21,10 @@ from tallyframe.llm.hashing import mixed, texts, word_hashes
 BUCKETS = 1 << 20
 #: Labelled documents that the model is fitted on, at most.
 TRAINING_ROWS = 20_000
-#: Learners that share the training rows; their weights are averaged.
-LEARNERS = 6
+#: Training rows of one learner. The weights of all learners are averaged.
+LEARNER_ROWS = 5_000
+#: Rows that must hold a feature; rarer ones would only tell single texts apart.
+LEAST_ROWS = 3
 _PAIR, _SKIP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -33,14 +35,18 @@ def features(text: bytes) -> np.ndarray:
     return (mixed(np.concatenate([words, pairs, skips])) & np.uint64(BUCKETS - 1)).astype(np.int64)
 
 
-def fit(rows: list[np.ndarray], labels: list[int], alpha: float = 0.3, beta: float = 1.0, l1: float = 1.0, l2: float = 1.0, epochs: int = 4) -> np.ndarray:
+def fit(rows: list[np.ndarray], labels: list[int], alpha: float = 1.0, beta: float = 1.0, l1: float = 5.0, l2: float = 0.0, epochs: int = 4) -> np.ndarray:
     """Weights for each bucket and, last, the bias, fitted row by row."""
     z, n = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
-    rows = [np.append(np.unique(x), BUCKETS) for x in rows]
+    rows = [np.unique(x) for x in rows]
+    common = np.bincount(np.concatenate([*rows, np.zeros(0, np.int64)]), minlength=BUCKETS) >= LEAST_ROWS
+    rows = [np.append(x[common[x]], BUCKETS) for x in rows]
+
+    free = np.full(BUCKETS + 1, l1)
+    free[BUCKETS] = 0
 
     def weights(i: np.ndarray | slice) -> np.ndarray:
-        free = np.where(np.arange(BUCKETS + 1)[i] == BUCKETS, 0, l1)
-        return np.where(np.abs(z[i]) <= free, 0, (np.sign(z[i]) * free - z[i]) / ((beta + np.sqrt(n[i])) / alpha + l2))
+        return np.where(np.abs(z[i]) <= free[i], 0, (np.sign(z[i]) * free[i] - z[i]) / ((beta + np.sqrt(n[i])) / alpha + l2))
 
     for epoch in range(epochs):
         for k in np.random.Generator(np.random.PCG64(epoch)).permutation(len(rows)):
@@ -69,10 +75,11 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = TRAINING_ROWS) ->
     labels = labels.select("doc_id", F.col("label").cast("int").alias("label")).dropna()
     sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(most_rows)
     rows = docs.select("doc_id", "text").filter("text IS NOT NULL").join(F.broadcast(sample), "doc_id")
-    learner = F.pmod(F.xxhash64("doc_id", F.lit("learner")), F.lit(LEARNERS))
+    learners = max(1, round(sample.count() / LEARNER_ROWS))
+    learner = F.pmod(F.xxhash64("doc_id", F.lit("learner")), F.lit(learners))
     found = rows.groupBy(learner.alias("learner")).applyInArrow(_learn, "feature long, weight double")
     weights = np.zeros(BUCKETS + 1)
-    for row in found.groupBy("feature").agg((F.sum("weight") / LEARNERS).alias("weight")).toLocalIterator():
+    for row in found.groupBy("feature").agg((F.sum("weight") / learners).alias("weight")).toLocalIterator():
         weights[row["feature"]] = row["weight"]
     return weights
 
