@@ -105,13 +105,14 @@ def distinct_users_by_hour(rows: DataFrame, tz: str = "UTC", lg_k: int = USERS_S
     stored user ids per hour of the key's time (undecodable keys at -1).
 
     Sketches are fixed-size per hour and merge after the shuffle, so a hot
-    user or hour costs no extra memory.
+    user or hour costs no extra memory. Sketches pass over empty strings, so
+    each id enters with a character before it.
     """
     key = F.col("row_key")
     return (
         rows.where(F.col("user_id").isNotNull())
         .groupBy(rk.hour_of_day(rk.key_time(key), tz).alias("hour_of_day"))
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("approx_users"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "user_id"), lg_k)).cast("double").alias("approx_users"))
     )
 
 

@@ -13,30 +13,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Largest update side that may be broadcast to the executors, in rows and in
-# bytes of column data; beyond either bound the merge shuffles both sides.
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
-DEFAULT_BROADCAST_MAX_BYTES = 64 * 1024 * 1024
-
-FIXED_WIDTH_BYTES = 8
-
-
-def measured_size(df: DataFrame) -> tuple[int, int]:
-    """``(rows, bytes)`` of ``df`` in one aggregate pass: bytes count every
-    string and binary value at its length and any other value at 8 bytes, a
-    bound on what a broadcast of ``df`` has to ship."""
-    widths = []
-    for field in df.schema.fields:
-        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            widths.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)))
-        else:
-            widths.append(F.lit(FIXED_WIDTH_BYTES))
-    row_bytes = reduce(lambda a, b: a + b, widths, F.lit(0)).cast("long")
-    rows, size = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(row_bytes), F.lit(0))).first()
-    return int(rows), int(size)
-
 
 def latest_values(rows: DataFrame, key: str, columns: Sequence[str], order: Column | str) -> DataFrame:
     """One row per ``key``: each column holds its value from the row with the
@@ -57,8 +33,7 @@ def merge_latest(
     updates: DataFrame,
     key: str,
     columns: Sequence[str],
-    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
-    broadcast_max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES,
+    written: tuple[str, Column] | None = None,
 ) -> DataFrame:
     """Apply ``updates`` (one row per key) on top of ``stored`` (one row per
     key): every update ranks above every stored value.
@@ -66,45 +41,22 @@ def merge_latest(
     For each column in ``columns`` the result holds the update's value where
     it is not NULL, else the stored one. Stored columns outside ``columns``
     keep their stored value (NULL for new keys); stored keys without an update
-    pass through unchanged. The result has one row per key of either input.
-
-    The update side is measured first (rows and bytes of column data, one
-    aggregate pass; pass it materialized). Within both bounds it is
-    broadcast: the stored table streams through a left join without being
-    shuffled, and the new keys are found by semi- and anti-joins that touch
-    only the stored key column. Beyond either bound both sides are shuffled
-    on the key and combined with a full outer join.
+    pass through unchanged. ``written`` names a column and the value it gets in
+    rows that are new or changed, so applying the same updates again changes
+    nothing.
 
-    The broadcast plan reads ``stored`` twice, so write (or checkpoint) a
-    merged result before merging into it again rather than chaining merges
-    in one plan.
+    Both tables are read once and meet in one shuffle by ranges of the key, so
+    the result is ready to be sorted and written in key order.
     """
-    new_cols = [c for c in columns if c not in stored.columns]
-    upd = updates.select(F.col(key).alias("__key"), *[F.col(c).alias(f"__new_{c}") for c in columns])
-
-    def project(joined: DataFrame, key_value: Column, stored_value) -> DataFrame:
-        out = []
-        for c in stored.columns:
-            if c == key:
-                out.append(key_value.alias(key))
-            elif c in columns:
-                out.append(F.coalesce(F.col(f"__new_{c}"), stored_value(c)).alias(c))
-            else:
-                out.append(stored_value(c).alias(c))
-        out += [F.col(f"__new_{c}").alias(c) for c in new_cols]
-        return joined.select(*out)
-
-    rows, size = measured_size(upd)
-    if rows <= broadcast_max_rows and size <= broadcast_max_bytes:
-        small = F.broadcast(upd)
-        touched = project(stored.join(small, stored[key] == small["__key"], "left"), F.col(key), F.col)
-        hit = stored.select(F.col(key).alias("__key")).join(F.broadcast(upd.select("__key")), "__key", "left_semi")
-        fresh = upd.join(hit, "__key", "left_anti")
-
-        def absent(c: str) -> Column:
-            return F.lit(None).cast(stored.schema[c].dataType)
-
-        return touched.unionByName(project(fresh, F.col("__key"), absent))
-
-    joined = stored.join(upd, stored[key] == upd["__key"], "full_outer")
-    return project(joined, F.coalesce(F.col(key), F.col("__key")), F.col)
+    both = stored.withColumn("__rank", F.lit(0)).unionByName(
+        updates.select(key, *columns, F.lit(1).alias("__rank")), allowMissingColumns=True
+    )
+    names = [c for c in both.columns if c not in (key, "__rank")]
+    latest = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("__rank"))).alias(c) for c in names]
+    old = [F.max(F.when(F.col("__rank") == 0, F.col(c))).alias(f"__old_{c}") for c in columns]
+    merged = both.repartitionByRange(key).groupBy(key).agg(*latest, *old, F.min("__rank").alias("__first"))
+    if written:
+        column, value = written
+        changed = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.col(f"__old_{c}")) for c in columns], F.col("__first") == 1)
+        merged = merged.withColumn(column, F.when(changed, value).otherwise(F.col(column)))
+    return merged.select(*[c for c in both.columns if c != "__rank"])

@@ -44,10 +44,11 @@ def estimate_distinct_words(lines: DataFrame, column: str = "value", lg_k: int =
 
     Each task keeps a fixed-size sketch, so memory does not grow with the
     vocabulary and only sketches cross the shuffle; small vocabularies are
-    counted almost exactly by the sketch's sparse modes.
+    counted almost exactly by the sketch's sparse modes. Sketches pass over
+    empty strings, so each word enters with a character before it.
     """
     return tokens(lines, column).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).cast("double").alias("approx_distinct_words")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "word"), lg_k)).cast("double").alias("approx_distinct_words")
     )
 
 

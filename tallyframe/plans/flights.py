@@ -94,24 +94,24 @@ def approx_dep_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
 
 def refresh_totals(stored: DataFrame, batch_totals: DataFrame) -> DataFrame:
     """Stored totals with ``batch_totals`` upserted: a batch total replaces
-    the stored one (never adds to it); notes and untouched rows survive."""
-    return upsert.merge_latest(stored, batch_totals, TOTALS_KEY, ["total_dep_delay"])
+    the stored one (never adds to it); notes and untouched rows survive. ``written_ms`` becomes
+    the current time where a total is new or changed."""
+    written = ("written_ms", F.unix_millis(F.current_timestamp())) if "written_ms" in stored.columns else None
+    return upsert.merge_latest(stored, batch_totals, TOTALS_KEY, ["total_dep_delay"], written)
 
 
 def refresh_air_totals(lines: DataFrame, stored: DataFrame, output_path: str, quarantine_path: str) -> None:
     """Upsert this batch's departure totals into the stored totals table.
 
     Rejected lines go to ``quarantine_path`` with file name, offset and text.
-    The merged table is written to ``output_path``, which must not hold the
-    stored table's own files. Applying the same lines to the result again
+    The merged table is written to ``output_path``, which must not exist yet. Applying the same lines to the result again
     gives the same table. The batch totals (one row per flight number) are
     materialized once as a reliable checkpoint in the shared work folder, so
-    the merge's size check, joins and range sampling reuse them.
+    the merge and its range sampling reuse them.
     """
-    keyed.refuse_own_input([stored, lines], output_path)
     keyed.write_quarantine(flights.rejected_departure_lines(lines), quarantine_path)
     batch = materialize(flights.departure_delay_totals(lines, on_error="drop"))
-    keyed.write_keyed_table(refresh_totals(stored, batch), TOTALS_KEY, output_path)
+    keyed.write_key_ranges(refresh_totals(stored, batch), TOTALS_KEY, output_path)
 
 
 def air_delay_table_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,7 +136,7 @@ def replay_file_runs(lines: DataFrame, stored: DataFrame) -> DataFrame:
     line for it. That is computed in one pass (per-file totals, then
     ``max_by`` on the file name) instead of one job per file, and the result
     is upserted once. The per-flight result is materialized once (a reliable
-    checkpoint), so the size check and the merge read it instead of
+    checkpoint), so the merge and its range sampling read it instead of
     re-parsing the lines.
     """
     per_file = flights.file_delay_totals(lines)
@@ -151,7 +151,7 @@ def monthly_delay_table_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     output = run_path(spark, "air_totals_replayed")
     stored = tables.air_totals(spark, tables_dir)
     replayed = replay_file_runs(tables.flight_lines(spark, tables_dir), stored)
-    keyed.write_keyed_table(replayed, TOTALS_KEY, output)
+    keyed.write_key_ranges(replayed, TOTALS_KEY, output)
     return spark.read.parquet(output).select(*TOTALS_COLUMNS)
 
 

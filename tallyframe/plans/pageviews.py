@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.operators import cells, pageviews, upsert
 from tallyframe.sources import keyed, reports, tables
-from tallyframe.sources.locations import materialize, run_path
+from tallyframe.sources.locations import run_path
 
 KEY = "row_key"
 CELLS = ["user_id", "page"]
@@ -95,19 +95,13 @@ def load_page_views(
     Re-sent events collapse so the last write per cell wins; when an
     ``existing`` table is given, its rows rank below every event and are
     merged in. The table is written in row-key order.
-
-    Without an existing table the collapse feeds the range-partitioned write
-    directly; its range sampling shares the aggregation's shuffle. With one,
-    the collapsed events are first materialized as a reliable checkpoint,
-    because the merge's size check, its joins and the write all read them.
     """
-    inputs = [events] + ([existing] if existing is not None else [])
-    keyed.refuse_own_input(inputs, output_path)
     keyed.write_quarantine(pageviews.unkeyable(events), quarantine_path)
     table = latest_cells(events)
-    if existing is not None:
-        table = upsert.merge_latest(existing, materialize(table), KEY, CELLS)
-    keyed.write_keyed_table(table, KEY, output_path)
+    if existing is None:
+        keyed.write_keyed_table(table, KEY, output_path)
+    else:
+        keyed.write_key_ranges(upsert.merge_latest(existing, table, KEY, CELLS), KEY, output_path)
 
 
 def page_view_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:

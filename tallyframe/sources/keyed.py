@@ -7,8 +7,7 @@ the keys first, so a key prefix shared by many rows (a hot user) is split over
 several files instead of landing in one.
 
 Parquet files are immutable; an update writes a new table version to a new
-location and never overwrites its own input (Spark would delete the input
-before reading it).
+location, and writing to a location that exists fails.
 """
 
 from __future__ import annotations
@@ -16,26 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def _plain(path: str) -> str:
-    """Path without a ``file:`` scheme or trailing slash, for comparison."""
-    path = path.rstrip("/")
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def refuse_own_input(inputs: list[DataFrame], path: str) -> None:
-    """Raise when ``path`` is, or contains, a file any of ``inputs`` reads."""
-    target = _plain(path)
-    for df in inputs:
-        for f in df.inputFiles():
-            source = _plain(f)
-            if source == target or source.startswith(target + "/"):
-                raise ValueError(f"refusing to write {path}: it holds input {f}")
-
-
 def write_keyed_table(df: DataFrame, key: str, path: str, num_partitions: int | None = None) -> None:
     """Write ``df`` to ``path`` laid out in ``key`` order; fails if ``path``
     exists.
@@ -46,7 +25,13 @@ def write_keyed_table(df: DataFrame, key: str, path: str, num_partitions: int |
     data; give the session at least table size / advisory size partitions.
     """
     ranged = df.repartitionByRange(num_partitions, key) if num_partitions else df.repartitionByRange(key)
-    ranged.sortWithinPartitions(key).write.mode("errorifexists").parquet(path)
+    write_key_ranges(ranged, key, path)
+
+
+def write_key_ranges(df: DataFrame, key: str, path: str) -> None:
+    """Write ``df``, whose partitions already hold ranges of ``key``, in key
+    order without another shuffle; fails if ``path`` exists."""
+    df.sortWithinPartitions(key).write.mode("errorifexists").parquet(path)
 
 
 def write_table(df: DataFrame, path: str) -> None:

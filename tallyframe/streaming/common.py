@@ -34,12 +34,15 @@ def session_for_state(spark: SparkSession, state_partitions: int | None) -> Spar
     and keep that count for the life of the checkpoint, committing one
     state file per partition and batch. ``state_partitions`` sizes it for
     one query without touching the caller's session: the query is built in
-    a new session that shares the SparkContext but has its own SQL settings.
+    a new session that starts with the caller's settings.
     ``None`` uses the caller's session as it is.
     """
     if not state_partitions:
         return spark
     session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
     session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     return session
 

@@ -27,6 +27,10 @@ from tallyframe.streaming.common import (
 CELLS = ["user_id", "page"]
 
 
+# Clocks of senders may run ahead of the receiver's by this much.
+MAX_AHEAD_MS = 5 * 60 * 1000
+
+
 def cell_changes(events: DataFrame) -> DataFrame:
     """Per row key of the keyable ``events``: each cell's latest non-NULL
     value and the ``seq`` that wrote it (``<cell>_seq``)."""
@@ -241,11 +245,14 @@ def start_late_view_windows(
     re-sent view count once and are pre-aggregated per partition before the
     shuffle; the second counts keys per window. A window is appended to the
     table at ``output`` when the watermark passes its end, after which its
-    state is freed. Windows still open at the end of the input are not
+    state is freed. Events dated more than ``MAX_AHEAD_MS`` after their arrival
+    are left out, since they would move the watermark past views that are on
+    time. Windows still open at the end of the input are not
     emitted.
     """
     spark = session_for_state(spark, state_partitions)
-    views = _timed_views(read_file_stream(spark, source, VIEW_EVENTS_SCHEMA, max_files_per_trigger))
+    events = read_file_stream(spark, source, VIEW_EVENTS_SCHEMA, max_files_per_trigger)
+    views = _timed_views(events.where(F.col("ts_ms") <= F.col("received_ms") + MAX_AHEAD_MS))
     keys = (
         views.withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 hour"), "row_key")

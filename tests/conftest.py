@@ -10,14 +10,11 @@ import sys
 import tempfile
 from pathlib import Path
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-TABLES = ["flight_lines", "text_lines", "view_events", "page_view_rows", "air_totals"]
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -46,25 +43,3 @@ def data_root() -> str:
 def scratch(tmp_path) -> str:
     """A fresh folder for files a test writes."""
     return str(tmp_path)
-
-
-def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB connection with the project's tables as views."""
-    con = duckdb.connect()
-    con.sql("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
-    return con
-
-
-def normal(value):
-    if isinstance(value, (bytes, bytearray, memoryview)):
-        return bytes(value).hex()
-    if hasattr(value, "isoformat"):
-        return value.replace(tzinfo=None).isoformat()
-    return value
-
-
-def as_rows(rows) -> list[tuple]:
-    """Rows as sorted tuples with bytes as hex, for order-free comparison."""
-    return sorted((tuple(normal(v) for v in r) for r in rows), key=repr)

@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from conftest import duck
+from table_helpers import duck
 from tallyframe.plans import flights, pageviews, text
 
 WORDS = """

@@ -7,6 +7,7 @@ import math
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallyframe.operators import cells, flights, upsert
@@ -186,7 +187,7 @@ def test_refresh_is_idempotent(spark, scratch):
     second = os.path.join(scratch, "v2")
     flight_jobs.refresh_air_totals(lines, v1, second, os.path.join(scratch, "q2"))
     assert sorted(spark.read.parquet(second).collect()) == sorted(v1.collect())
-    with pytest.raises(ValueError):
+    with pytest.raises(AnalysisException):
         flight_jobs.refresh_air_totals(lines, v1, first, os.path.join(scratch, "q3"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallyframe.operators import cells, pageviews, upsert
@@ -120,23 +121,16 @@ def test_latest_values_ignore_nulls(spark):
     assert (r.user_id, r.page) == ("b", "p2")
 
 
-def test_measured_size(spark):
-    df = spark.createDataFrame([(b"ab", "xyz", 1), (None, "é", None)], "k binary, s string, n bigint")
-    assert upsert.measured_size(df) == (2, 2 + 3 + 8 + 0 + 2 + 8)
-    assert upsert.measured_size(df.limit(0)) == (0, 0)
-
-
-@pytest.mark.parametrize("broadcast_max_rows", [0, 1000])
-def test_merge_paths_agree(spark, broadcast_max_rows):
+def test_merge_keeps_other_columns_and_repeats_safely(spark):
     stored = spark.createDataFrame(
-        [("10", 99, "keep"), ("77", 4, None)], "flight_number string, total_dep_delay bigint, note string"
+        [("10", 99, "keep", 5), ("77", 4, None, 6)], "flight_number string, total_dep_delay bigint, note string, written_ms bigint"
     )
-    batch = spark.createDataFrame([("10", 5, 1), ("9", 1, 2), ("9", 7, 3)], "flight_number string, total_dep_delay bigint, seq bigint")
+    batch = spark.createDataFrame([("10", 5, 1), ("9", 1, 2), ("9", 7, 3), ("77", 4, 4)], "flight_number string, total_dep_delay bigint, seq bigint")
     latest = upsert.latest_values(batch, "flight_number", ["total_dep_delay"], "seq")
-    merged = upsert.merge_latest(stored, latest, "flight_number", ["total_dep_delay"], broadcast_max_rows)
-    expected = [("10", 5, "keep"), ("77", 4, None), ("9", 7, None)]
+    merged = upsert.merge_latest(stored, latest, "flight_number", ["total_dep_delay"], ("written_ms", F.lit(8)))
+    expected = [("10", 5, "keep", 8), ("77", 4, None, 6), ("9", 7, None, 8)]
     assert sorted(tuple(r) for r in merged.collect()) == expected
-    again = upsert.merge_latest(merged, latest, "flight_number", ["total_dep_delay"], broadcast_max_rows)
+    again = upsert.merge_latest(merged, latest, "flight_number", ["total_dep_delay"], ("written_ms", F.lit(9)))
     assert sorted(tuple(r) for r in again.collect()) == expected
 
 
@@ -158,7 +152,7 @@ def test_load_and_upsert_tables(spark, events, stored, scratch):
     view_jobs.load_page_views(new_events, merged_path, os.path.join(scratch, "rejected2"), existing=existing)
     merged = {bytes(r.row_key).hex().upper(): (r.user_id, r.page) for r in spark.read.parquet(merged_path).collect()}
     assert merged[VIEWS[1][2]] == ("User 0", "/page/1") and merged["0102"] == ("short", None) and len(merged) == 7
-    with pytest.raises(ValueError):
+    with pytest.raises(AnalysisException):
         view_jobs.load_page_views(new_events, out, os.path.join(scratch, "rejected3"), existing=spark.read.parquet(out))
 
 

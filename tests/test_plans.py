@@ -59,15 +59,12 @@ def test_scans_read_only_needed_columns(spark, data_root):
     assert "ReadSchema: struct<row_key:binary>" in p
 
 
-def test_broadcast_merge_does_not_shuffle_stored_rows(spark, data_root):
+def test_upsert_reads_and_shuffles_the_stored_table_once(spark, data_root):
     stored = spark.read.parquet(f"{data_root}/sf0.01/page_view_rows.parquet")
-    updates = stored.limit(5)
-    merged = upsert.merge_latest(stored, updates, "row_key", ["user_id", "page"], broadcast_max_rows=100)
-    p = plan(merged)
-    assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p
-    merged = upsert.merge_latest(stored, updates, "row_key", ["user_id", "page"], broadcast_max_bytes=10)
-    p = plan(merged)
-    assert "FullOuter" in p and "BroadcastHashJoin" not in p
+    updates = spark.createDataFrame([(b"k", "User 1", "/page/1")], "row_key binary, user_id string, page string")
+    p = plan(upsert.merge_latest(stored, updates, "row_key", ["user_id", "page"]))
+    assert "Join" not in p and p.count("FileScan parquet") + p.count("Scan parquet") <= 2
+    assert len(re.findall(r"\bExchange (?:range|hash)partitioning", p)) <= 1
 
 
 def test_aggregations_pre_aggregate_before_the_shuffle(spark, data_root):

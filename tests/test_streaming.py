@@ -95,10 +95,12 @@ def test_hourly_views_count_late_repeats_once(spark, scratch):
 def test_clock_hours_and_late_windows(spark, scratch):
     hour = 3_600_000
     base = 1_388_534_400_000
+    first, later = base + hour + 9, base + 5 * hour + 9
     waves = [
-        [(1, "u", "p", base + 10, 1), (2, "v", "p", base + hour + 5, 2)],
-        [(3, "w", "p", base + 5 * hour, 3), (4, "u", "p", base + 10, 4)],
-        [(5, "late", "p", base + 20, 5), (6, "y", "p", base + 5 * hour + 1, 6)],
+        # "ahead" is dated months after its arrival and must not close any window.
+        [(1, "u", "p", base + 10, first), (2, "v", "p", base + hour + 5, first), (7, "ahead", "p", base + 5000 * hour, first)],
+        [(3, "w", "p", base + 5 * hour, later), (4, "u", "p", base + 10, later)],
+        [(5, "late", "p", base + 20, later), (6, "y", "p", base + 5 * hour + 1, later)],
     ]
     landing = os.path.join(scratch, "in")
     for i, wave in enumerate(waves):
@@ -106,7 +108,7 @@ def test_clock_hours_and_late_windows(spark, scratch):
         run(spageviews.start_clock_hour_views(spark, f"{landing}/*", f"{scratch}/ck1", f"{scratch}/out1", max_files_per_trigger=1))
         run(spageviews.start_late_view_windows(spark, f"{landing}/*", f"{scratch}/ck2", f"{scratch}/out2", lateness="1 hour", max_files_per_trigger=1))
     clock = {r.hour_start.replace(tzinfo=None): r.view_count for r in spageviews.read_clock_hour_views(spark, f"{scratch}/out1").collect()}
-    assert sorted(clock.values()) == [1, 2, 2]
+    assert sorted(clock.values()) == [1, 1, 2, 2]
     windows = sorted((r.window_start.replace(tzinfo=None), r.view_count) for r in spark.read.parquet(f"{scratch}/out2").collect())
     # Hours 0 and 1 closed once the watermark (largest time minus one hour)
     # passed them: hour 0 holds "u" once although it was re-sent, and "late"

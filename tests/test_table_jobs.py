@@ -8,7 +8,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import as_rows
+from table_helpers import as_rows
 from tallyframe.operators import flights, upsert
 from tallyframe.plans import flights as flight_jobs
 from tallyframe.plans import pageviews as view_jobs
@@ -42,7 +42,7 @@ def test_page_view_upsert_is_idempotent(spark, data_root, scratch):
 
 
 def test_word_report_order_on_the_corpus(spark, data_root, scratch):
-    from conftest import duck
+    from table_helpers import duck
     from tallyframe.plans import sql_statement, text
 
     tables_dir = f"{data_root}/sf0.01"
