@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyframe.operators import cells, pageviews, upsert
 from tallyframe.sources import keyed, reports, tables
@@ -127,3 +128,23 @@ def page_view_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resent_view_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row keys carried by more than one event, with re-send statistics."""
     return pageviews.resent_events(tables.view_events(spark, tables_dir))
+
+
+def fold_change_log(stored: DataFrame, changes: DataFrame, output_path: str, state_path: str) -> None:
+    """Write a new version of the keyed page-view table: ``stored`` with the
+    logged writes of ``changes`` on top, in row-key order.
+
+    Of the writes to a cell, the one with the largest ``seq`` counts. The
+    highest ``batch_id`` folded in is recorded at ``state_path``, so the next
+    fold can start after it. Both locations must be new."""
+    latest = upsert.latest_values(changes, KEY, CELLS, "seq")
+    keyed.write_key_ranges(upsert.merge_latest(stored, latest, KEY, CELLS), KEY, output_path)
+    keyed.write_table(changes.agg(F.max("batch_id").alias("batch_id")), state_path)
+
+
+def page_view_change_log_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``view_changes`` folded into ``page_view_rows``; the new version is read back."""
+    output = run_path(spark, "page_view_version")
+    stored, changes = tables.page_view_rows(spark, tables_dir), tables.view_changes(spark, tables_dir)
+    fold_change_log(stored, changes, output, f"{output}_folded")
+    return spark.read.parquet(output)

@@ -52,7 +52,19 @@ AIR_TOTALS_SCHEMA = T.StructType(
     ]
 )
 
+# Writes to the keyed page-view table, logged batch by batch.
+VIEW_CHANGES_SCHEMA = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("row_key", T.BinaryType()),
+        T.StructField("user_id", T.StringType()),
+        T.StructField("page", T.StringType()),
+    ]
+)
+
 SCHEMAS = {
+    "view_changes": VIEW_CHANGES_SCHEMA,
     "flight_lines": LINES_SCHEMA,
     "text_lines": LINES_SCHEMA,
     "view_events": VIEW_EVENTS_SCHEMA,
@@ -87,6 +99,10 @@ def page_view_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "page_view_rows")
 
 
+def view_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "view_changes")
+
+
 def air_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "air_totals")
 

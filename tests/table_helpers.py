@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import duckdb
 
-TABLES = ["flight_lines", "text_lines", "view_events", "page_view_rows", "air_totals"]
+TABLES = ["flight_lines", "text_lines", "view_events", "page_view_rows", "view_changes", "air_totals"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

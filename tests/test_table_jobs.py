@@ -8,7 +8,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from table_helpers import as_rows
+from table_helpers import as_rows, duck
 from tallyframe.operators import flights, upsert
 from tallyframe.plans import flights as flight_jobs
 from tallyframe.plans import pageviews as view_jobs
@@ -42,7 +42,6 @@ def test_page_view_upsert_is_idempotent(spark, data_root, scratch):
 
 
 def test_word_report_order_on_the_corpus(spark, data_root, scratch):
-    from table_helpers import duck
     from tallyframe.plans import sql_statement, text
 
     tables_dir = f"{data_root}/sf0.01"
@@ -58,3 +57,11 @@ def test_word_report_order_on_the_corpus(spark, data_root, scratch):
     got = sorted((line.rsplit("\t", 1)[0], int(line.rsplit("\t", 1)[1])) for line in lines)
     expected = sorted(duck(tables_dir).sql(sql_statement("word_counts")).fetchall())
     assert got == expected
+
+
+def test_change_log_folds_into_the_last_version(spark, data_root):
+    from tallyframe.plans import sql_statement
+
+    for folder in ("odd", "sf0.001"):
+        got = view_jobs.page_view_change_log_compaction(spark, f"{data_root}/{folder}").collect()
+        assert as_rows(got) == as_rows(duck(f"{data_root}/{folder}").sql(sql_statement("compacted_page_views")).fetchall())
