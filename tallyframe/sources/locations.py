@@ -25,7 +25,6 @@ def work_root(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="tallyframe-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root.rstrip("/")
