@@ -11,6 +11,8 @@ The second round covers all other places whose anchor repeats.
 
 Names are 64-bit hashes. Each text sends them in ranges of hash values, and the
 answer to each range is a bit for each name sent, so places are never moved.
+Answers travel in bundles, one for each range and home, a home being a share of
+the texts by their hashes.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +36,7 @@ RANGE_NAMES = 3_000_000
 _GRAM = 8
 _LOW = np.uint64(32)
 _SENT = "part int, hashes binary, counts binary, names binary, contexts binary"
+_BUNDLE = "home int, part int, texts array<struct<hash:binary,again:binary,unsettled:binary>>"
 #: Names that a task gathers before it sends them.
 _SEND_AT = 500_000
 
@@ -139,9 +143,33 @@ def _send(ranges: int, name: Callable[[np.ndarray, list[dict]], Names]):
     return run
 
 
-def _answer(group: pa.Table) -> pa.Table:
+def _answer(homes: int):
     """For each text of a range, which of its names occur again in the range,
-    and which of them do so with another context."""
+    and which of them do so with another context; texts in bundles by home."""
+
+    def run(group: pa.Table) -> pa.Table:
+        found = sorted((int.from_bytes(key[:8]) % homes, key, again, unsettled) for key, again, unsettled in _repeats(group))
+        home = np.array([x[0] for x in found], dtype=np.int32)
+        starts = _run_starts(home)
+        told = pa.StructArray.from_arrays([pa.array([x[k] for x in found], pa.binary()) for k in (1, 2, 3)], ["hash", "again", "unsettled"])
+        part = pa.array([group.column("part")[0].as_py()] * len(starts), pa.int32())
+        return pa.table({"home": home[starts], "part": part, "texts": _lists(starts, told)})
+
+    return run
+
+
+def _run_starts(x: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.append(True, x[1:] != x[:-1])) if len(x) else np.zeros(0, dtype=np.int64)
+
+
+def _lists(starts: np.ndarray, values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)), pa.int32()), values)
+
+
+def _repeats(group: pa.Table) -> list[tuple[bytes, bytes, bytes]]:
+    """The texts of a range that hold a repeated name: hash and the two bits of
+    each name."""
     hashes = b"".join(group.column("hashes").to_pylist())
     keys = [hashes[i : i + 32] for i in range(0, len(hashes), 32)]
     sizes = np.frombuffer(b"".join(group.column("counts").to_pylist()), dtype=np.int32)
@@ -155,7 +183,7 @@ def _answer(group: pa.Table) -> pa.Table:
         keys, sizes, names = [k for k, own in zip(keys, chosen, strict=True) if own], sizes[chosen], names[kept]
         contexts = contexts[kept] if len(contexts) else contexts
     order = np.argsort(names, kind="stable")
-    starts = np.flatnonzero(np.append(True, names[order[1:]] != names[order[:-1]]))
+    starts = _run_starts(names[order])
     counts = np.diff(np.append(starts, len(names)))
     again, unsettled = np.zeros(len(names), dtype=bool), np.zeros(len(names), dtype=bool)
     again[order] = np.repeat(counts > 1, counts)
@@ -164,15 +192,27 @@ def _answer(group: pa.Table) -> pa.Table:
         unsettled[order] = np.repeat(np.minimum.reduceat(ranked, starts) != np.maximum.reduceat(ranked, starts), counts)
     cuts = np.cumsum(sizes)[:-1]
     split = zip(keys, np.split(again, cuts), np.split(unsettled, cuts), strict=True)
-    rows = [(key, np.packbits(a).tobytes(), np.packbits(u).tobytes()) for key, a, u in split if a.any()]
-    part = pa.array([group.column("part")[0].as_py()] * len(rows), pa.int32())
-    return pa.table([pa.array([r[0] for r in rows], pa.binary()), part, *(pa.array([r[k] for r in rows], pa.binary()) for k in (1, 2))], ["hash", "part", "again", "unsettled"])
+    return [(key, np.packbits(a).tobytes(), np.packbits(u).tobytes()) for key, a, u in split if a.any()]
+
+
+def _gather(group: pa.Table) -> pa.Table:
+    """The bundles of a home as one row for each text."""
+    bundles = group.column("texts").combine_chunks()
+    hashes, again, unsettled = bundles.flatten().flatten()
+    part = group.column("part").combine_chunks().take(pc.list_parent_indices(bundles))
+    order = pc.array_sort_indices(hashes)
+    hashes = hashes.take(order)
+    starts = np.flatnonzero(np.append(True, pc.not_equal(hashes[1:], hashes[:-1]).to_numpy(zero_copy_only=False)))
+    told = pa.StructArray.from_arrays([x.take(order) for x in (part, again, unsettled)], ["part", "again", "unsettled"])
+    return pa.table({"hash": hashes.take(pa.array(starts)), "answers": _lists(starts, told)})
 
 
-def _answers(sent: DataFrame) -> DataFrame:
-    """For each text with a repeated name, the answers to all its ranges."""
-    answers = sent.groupBy("part").applyInArrow(_answer, "hash binary, part int, again binary, unsettled binary")
-    return saved(answers.groupBy("hash").agg(F.collect_list(F.struct("part", "again", "unsettled")).alias("answers")), "repeated_passages")
+def _answers(sent: DataFrame, ranges: int) -> DataFrame:
+    """For each text with a repeated name, the answers to all its ranges. There
+    are as many homes as ranges, so both kinds of group stay bounded."""
+    bundles = sent.groupBy("part").applyInArrow(_answer(ranges), _BUNDLE)
+    answers = bundles.groupBy("home").applyInArrow(_gather, "hash binary, answers array<struct<part:int,again:binary,unsettled:binary>>")
+    return saved(answers, "repeated_passages")
 
 
 def covered(at: np.ndarray, length: int, n: int) -> np.ndarray:
@@ -219,13 +259,13 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     sizes = saved(sizes.select(F.unhex("digest").alias("hash"), "first", "copies", "size"), "repeated_passages")
     first_ranges = 1 + (sizes.agg(F.sum("size")).first()[0] or 0) // (length // 4) // RANGE_NAMES
     no_answers = F.lit(None).cast("array<struct<part:int,again:binary,unsettled:binary>>").alias("answers")
-    first = _answers(long.select("text", no_answers).mapInArrow(_send(first_ranges, lambda data, _: anchor_names(data, length)), _SENT))
+    first = _answers(long.select("text", no_answers).mapInArrow(_send(first_ranges, lambda data, _: anchor_names(data, length)), _SENT), first_ranges)
 
     chosen = sizes.join(first, "hash")
     same = [long["doc_id"].eqNullSafe(chosen["first"]), F.unhex(long["digest"]) == chosen["hash"]]
     left = saved(long.join(chosen, same).select("hash", "text", "answers").dropDuplicates(["hash"]), "repeated_passages")
     ranges = 1 + (left.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_NAMES
-    second = _answers(left.mapInArrow(_send(ranges, lambda data, answers: _second_round(data, length, first_ranges, answers)[1]), _SENT))
+    second = _answers(left.mapInArrow(_send(ranges, lambda data, answers: _second_round(data, length, first_ranges, answers)[1]), _SENT), ranges)
     cut = left.join(second.withColumnRenamed("answers", "last"), "hash", "left").mapInArrow(_cut(length, first_ranges, ranges), "hash binary, n_removed long, n_spans long, kept binary")
 
     copied = F.col("copies") > 1

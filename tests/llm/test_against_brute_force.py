@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyframe.llm import toxicity
+from tallyframe.llm import repeated_passages, toxicity
 from tallyframe.llm.boilerplate import without_boilerplate
 from tallyframe.llm.decontamination import contaminated_documents, without_contaminated
 from tallyframe.llm.line_quality import good_documents, line_quality
@@ -79,7 +79,7 @@ def test_near_duplicates(docs, empty, size):
 
 
 @pytest.mark.parametrize("length", [40, 200])
-def test_repeated_passages(docs, empty, length):
+def test_repeated_passages(docs, empty, length, monkeypatch):
     data = [(t or "").encode() for t in texts()]
     counts = Counter(t[p : p + length] for t in data for p in range(len(t) - length + 1))
     expected = {}
@@ -94,6 +94,8 @@ def test_repeated_passages(docs, empty, length):
     got = remove_repeated_passages(docs, length)
     assert by_id(got.withColumn("kept", F.col("kept"))) == expected
     assert remove_repeated_passages(empty, length).count() == 0
+    monkeypatch.setattr(repeated_passages, "RANGE_NAMES", 20_000)  # several ranges and homes
+    assert by_id(remove_repeated_passages(docs, length)) == expected
 
 
 def test_decontamination(spark, docs, empty):
