@@ -1,7 +1,8 @@
 """Delay statistics and typed records from raw on-time flight lines.
 
-Input is a DataFrame of lines with ``file_name``, ``line_offset`` and
-``value`` (what a text scan returns). Lines starting with ``Year`` are headers
+Input is a DataFrame of lines with ``file_name``, ``value`` and, where the
+source knows it, ``line_offset``. Only jobs that tell copies of a line apart
+need the offset. Lines starting with ``Year`` are headers
 wherever they occur and are ignored. Every other row counts, repeated rows
 included. The flight number is field 9 taken verbatim, so ``010`` and ``10``
 are different flights and carriers and dates merge.
@@ -26,8 +27,9 @@ def _check_policy(on_error: str) -> None:
         raise ValueError(f"on_error must be one of {ON_ERROR_POLICIES}, got {on_error!r}")
 
 
-def _line_label() -> Column:
-    return F.concat_ws(":", F.col("file_name"), F.col("line_offset").cast("string"))
+def _origin(lines: DataFrame) -> list[str]:
+    """The columns that say where a line comes from."""
+    return [c for c in ("file_name", "line_offset") if c in lines.columns]
 
 
 def _enforce(rows: DataFrame, valid: Column, on_error: str, what: str) -> DataFrame:
@@ -39,7 +41,7 @@ def _enforce(rows: DataFrame, valid: Column, on_error: str, what: str) -> DataFr
     """
     if on_error == "drop":
         return rows.where(valid)
-    message = F.concat(F.lit(f"{what}: "), _line_label())
+    message = F.concat(F.lit(f"{what}: "), F.concat_ws(":", *[F.col(c).cast("string") for c in _origin(rows)]))
     return rows.where(F.when(valid, F.lit(True)).otherwise(F.raise_error(message)))
 
 
@@ -177,8 +179,7 @@ def parse_flights(lines: DataFrame) -> DataFrame:
     dep_ok = arr_ok & dep.isNotNull()
     distance = fl.field(f, fl.DISTANCE)
     return rows.select(
-        "file_name",
-        "line_offset",
+        *_origin(lines),
         fl.field(f, fl.YEAR).alias("year"),
         fl.field(f, fl.MONTH).alias("month"),
         fl.field(f, fl.DAY).alias("day"),
@@ -201,13 +202,17 @@ def validate_flight_lines(lines: DataFrame) -> DataFrame:
     Copies of a line are collapsed by a grouped aggregation on the line's
     identity, pre-aggregated per partition, before any parsing.
     """
-    distinct_lines = lines.groupBy("file_name", "line_offset").agg(F.any_value("value").alias("value"))
+    return _classified(lines.groupBy("file_name", "line_offset").agg(F.any_value("value").alias("value")))
+
+
+def _classified(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``status`` and ``parse_ok``."""
     f = F.col("fields")
     header = fl.is_header(F.col("value"))
     n = F.size(f)
     dep, valid = departure_rule(f)
     arr = fl.delay_or_missing(fl.field(f, fl.ARR_DELAY))
-    return with_fields(distinct_lines).select(
+    return with_fields(lines).select(
         "file_name",
         "line_offset",
         "value",
@@ -262,16 +267,14 @@ def file_delay_totals(lines: DataFrame) -> DataFrame:
 
 def rejected_departure_lines(lines: DataFrame) -> DataFrame:
     """Non-header lines the strict departure rule rejects, with their origin
-    (``file_name, line_offset, value``), for quarantine."""
+    (the columns of ``lines``), for quarantine."""
     _, valid = departure_rule(F.col("fields"))
-    return data_lines(lines).where(~valid).select("file_name", "line_offset", "value")
+    return data_lines(lines).where(~valid).select(*lines.columns)
 
 
 def lines_without_flight_number(lines: DataFrame) -> DataFrame:
     """Non-header lines with fewer than 10 fields, for quarantine."""
-    return data_lines(lines).where(F.size("fields") < fl.FLIGHT_NUMBER_FIELDS).select(
-        "file_name", "line_offset", "value"
-    )
+    return data_lines(lines).where(F.size("fields") < fl.FLIGHT_NUMBER_FIELDS).select(*lines.columns)
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
@@ -330,11 +333,12 @@ def line_status_by_file(lines: DataFrame) -> DataFrame:
     ``valid_lines``, ``rejected_lines`` (strict departure rule) and
     ``clean_records`` (tolerant parse flag true), an ingestion health report.
 
-    Built on ``validate_flight_lines``; the per-file counts are a second,
-    partially aggregated grouping, so a file holding a large share of all
-    lines costs one row per partition in the shuffle.
+    Lines are classified where they are read, and copies collapse on the
+    line's identity and status, so no line text is shuffled. The per-file
+    counts are a second, partially aggregated grouping, so a file holding a
+    large share of all lines costs one row per partition in the shuffle.
     """
-    status = validate_flight_lines(lines)
+    status = _classified(lines).select("file_name", "line_offset", "status", "parse_ok").distinct()
 
     def count_where(condition: Column) -> Column:
         return F.count(F.when(condition, F.lit(1)))

@@ -169,6 +169,26 @@ def flight_means_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(output)
 
 
+def write_delay_tables(lines: DataFrame, totals_path: str, means_path: str, quarantine_path: str) -> None:
+    """Both per-flight delay tables from one aggregation over ``lines``: net
+    departure delays at ``totals_path`` and mean arrival delays of flights late
+    on balance at ``means_path``, each in key order. Lines that the strict
+    departure rule rejects go to ``quarantine_path``."""
+    keyed.write_quarantine(flights.rejected_departure_lines(lines), quarantine_path)
+    per_flight = materialize(flights.flight_delay_summary(lines))
+    for column, path in (("total_dep_delay", totals_path), ("avg_arr_delay", means_path)):
+        keyed.write_keyed_table(per_flight.where(F.col(column).isNotNull()).select(TOTALS_KEY, column), TOTALS_KEY, path)
+
+
+def delay_tables_from_files(spark: SparkSession, input_path: str, output_root: str) -> DataFrame:
+    """Reads the on-time text files at ``input_path`` and stores ``totals``,
+    ``means`` and ``rejected`` under ``output_root``. Returns the two stored
+    tables side by side, one row per flight number in either."""
+    totals, means, rejected = (f"{output_root.rstrip('/')}/{name}" for name in ("totals", "means", "rejected"))
+    write_delay_tables(tables.read_text_files(spark, input_path), totals, means, rejected)
+    return spark.read.parquet(totals).join(spark.read.parquet(means), TOTALS_KEY, "full")
+
+
 RECORD_COLUMNS = [
     "file_name", "line_offset", "year", "month", "day", "flight_number", "tail_number",
     "arr_delay", "dep_delay", "origin", "dest", "distance", "parse_ok",

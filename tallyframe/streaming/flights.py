@@ -80,18 +80,18 @@ def start_flight_record_ingest(
     The file sink commits each micro-batch's files in its own log, and the
     checkpoint records which input files each batch read, so across stops
     and restarts each input row yields exactly one record; readers of
-    ``output`` see only committed files. Records are partitioned by the
-    month folder of their source file (``source_month``).
+    ``output`` see only committed files. Records have all columns of the
+    batch job's table and, like it, are partitioned by the month folder of
+    their source file (``source_month``).
     """
     spark = session_for_state(spark, state_partitions)
     lines = read_file_stream(spark, source, LINES_SCHEMA, max_files_per_trigger)
-    records = flights.parse_flights(lines).select(
-        *RECORD_COLUMNS, flights.file_month(F.col("file_name")).alias("source_month")
-    )
+    records = flights.parse_flights(lines).withColumn("source_month", flights.file_month(F.col("file_name")))
     writer = records.writeStream.format("parquet").option("path", output).partitionBy("source_month")
     return start(writer, checkpoint, available_now, interval)
 
 
 def read_ingested_records(spark: SparkSession, output: str) -> DataFrame:
-    """Committed records of the ingest, without the partition column."""
+    """Committed records of the ingest: where each line comes from, its flight
+    number, delays, distance and parse flag."""
     return spark.read.parquet(output).select(*RECORD_COLUMNS)

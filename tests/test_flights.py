@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators import cells, flights, upsert
 from tallyframe.plans import flights as flight_jobs
+from tallyframe.sources import tables
 
 CLEAN = [
     "Year,Month,Day,c3,c4,c5,c6,c7,c8,FlightNum,TailNum,c11,c12,c13,ArrDelay,DepDelay,Origin,Dest,Distance",
@@ -191,6 +192,24 @@ def test_refresh_is_idempotent(spark, scratch):
         flight_jobs.refresh_air_totals(lines, v1, first, os.path.join(scratch, "q3"))
 
 
+def test_delay_tables_from_text_files(spark, scratch):
+    for name, values in (("a", CLEAN), ("b", DAMAGED)):
+        os.makedirs(os.path.join(scratch, "lines"), exist_ok=True)
+        with open(os.path.join(scratch, "lines", f"{name}.csv"), "w", encoding="utf-8") as handle:
+            handle.writelines(f"{v}\n" for v in values)
+    got = flight_jobs.delay_tables_from_files(spark, f"{scratch}/lines", f"{scratch}/tables")
+    expected = flights.flight_delay_summary(frame(spark, CLEAN + DAMAGED))
+    assert got.columns == expected.columns
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+    rejected = spark.read.parquet(f"{scratch}/tables/rejected").collect()
+    assert len(rejected) == 6 and all(r.file_name.endswith("b.csv") for r in rejected)
+    assert dict(spark.read.parquet(f"{scratch}/tables/means").collect())["9"] == 5
+    lines = tables.read_text_files(spark, f"{scratch}/lines")
+    assert flights.parse_flights(lines).count() == 17
+    with pytest.raises(Exception, match="malformed flight line: .*b.csv"):
+        flights.departure_delay_totals(lines, on_error="fail").collect()
+
+
 def test_duplicate_lines(spark):
     df = frame(spark, CLEAN[:3])
     got = sorted((r.line_offset, r.copies) for r in flights.duplicate_lines(df.union(df).union(df.limit(1))).collect())

@@ -67,6 +67,12 @@ def test_upsert_reads_and_shuffles_the_stored_table_once(spark, data_root):
     assert len(re.findall(r"\bExchange (?:range|hash)partitioning", p)) <= 1
 
 
+def test_status_counts_shuffle_no_line_text(spark, data_root):
+    p = plan(flights.flight_line_status_by_file(spark, f"{data_root}/sf0.01"))
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]$", p, flags=re.M)
+    assert inputs and not any("value#" in columns for columns in inputs)
+
+
 def test_aggregations_pre_aggregate_before_the_shuffle(spark, data_root):
     tables_dir = f"{data_root}/sf0.01"
     for job, partial in (

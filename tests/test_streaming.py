@@ -133,6 +133,7 @@ def test_flight_record_ingest_exactly_once(spark, scratch):
     assert got.count() == 4
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
     assert got.where(F.col("file_name") == "f2").count() == 3
+    assert set(spark.read.parquet(out).columns) == {*flights.parse_flights(everything).columns, "source_month"}
 
 
 def test_abrupt_stop_then_resume(spark, scratch):
