@@ -350,3 +350,24 @@ def line_status_by_file(lines: DataFrame) -> DataFrame:
         count_where(F.col("status") == "rejected").alias("rejected_lines"),
         count_where(F.col("parse_ok")).alias("clean_records"),
     )
+
+
+def airport_delays(lines: DataFrame) -> DataFrame:
+    """Per airport its ``departures`` and ``arrivals`` and their mean delays
+    ``avg_dep_delay`` and ``avg_arr_delay`` (NULL where there are none).
+
+    Only lines that parse cleanly count, repeats included; a missing delay is 0.
+    Each record becomes one departure and one arrival, so both ends come from
+    one scan and one partially aggregated grouping, and a hub costs one row per
+    partition in the shuffle.
+    """
+    none = F.lit(None).cast("int")
+    departure = F.struct(F.col("origin").alias("airport"), F.col("dep_delay").alias("dep"), none.alias("arr"))
+    arrival = F.struct(F.col("dest").alias("airport"), none.alias("dep"), F.col("arr_delay").alias("arr"))
+    ends = parse_flights(lines).where("parse_ok").select(F.inline(F.array(departure, arrival)))
+    return ends.groupBy("airport").agg(
+        F.count("dep").alias("departures"),
+        F.avg("dep").alias("avg_dep_delay"),
+        F.count("arr").alias("arrivals"),
+        F.avg("arr").alias("avg_arr_delay"),
+    )

@@ -187,3 +187,20 @@ def resent_events(events: DataFrame) -> DataFrame:
         )
         .where(F.col("events") > 1)
     )
+
+
+def repair_users(rows: DataFrame, known_ids: DataFrame) -> DataFrame:
+    """The stored ``rows`` with missing user ids restored, and ``restored``.
+
+    A missing ``user_id`` becomes the one of ``known_ids`` (column ``user_id``)
+    whose MD5 starts the row key, if the key is complete. Ids that are there
+    stay, fitting or not. Only rows without an id are joined.
+    """
+    known = known_ids.where(F.col("user_id").isNotNull()).select("user_id").distinct()
+    known = known.select(F.col("user_id").alias("known_id"), rk.md5_digest(F.col("user_id")).alias("digest"))
+    open_rows = F.col("user_id").isNull() & (rk.key_length(F.col("row_key")) >= rk.KEY_LENGTH)
+    missing = rows.where(open_rows).withColumn("digest", F.substring("row_key", 1, rk.DIGEST_LENGTH))
+    found = missing.join(known, "digest", "left").select(
+        "row_key", F.col("known_id").alias("user_id"), "page", F.col("known_id").isNotNull().alias("restored")
+    )
+    return rows.where(~open_rows).select("row_key", "user_id", "page", F.lit(False).alias("restored")).union(found)

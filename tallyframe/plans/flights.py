@@ -229,3 +229,8 @@ def misfiled_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flight_line_status_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source file: distinct, header, valid, rejected and clean lines."""
     return flights.line_status_by_file(tables.flight_lines(spark, tables_dir))
+
+
+def airport_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departures, arrivals and mean delays per airport."""
+    return flights.airport_delays(tables.flight_lines(spark, tables_dir))

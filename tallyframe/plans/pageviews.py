@@ -148,3 +148,13 @@ def page_view_change_log_compaction(spark: SparkSession, tables_dir: str) -> Dat
     stored, changes = tables.page_view_rows(spark, tables_dir), tables.view_changes(spark, tables_dir)
     fold_change_log(stored, changes, output, f"{output}_folded")
     return spark.read.parquet(output)
+
+
+def page_view_user_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored page views with missing user ids restored from all ids that
+    the table and the events know, written as a new table version."""
+    rows = tables.page_view_rows(spark, tables_dir)
+    known = rows.select("user_id").union(tables.view_events(spark, tables_dir).select("user_id"))
+    output = run_path(spark, "page_view_user_repair")
+    keyed.write_keyed_table(pageviews.repair_users(rows, known), "row_key", output)
+    return spark.read.parquet(output)

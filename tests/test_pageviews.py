@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import pytest
@@ -197,3 +198,15 @@ def test_resent_events(spark):
     assert len(got) == 1
     r = got[0]
     assert (r.user_id, r.ts_ms, r.events, r.pages, r.first_seq, r.last_seq, r.resend_lag_ms) == ("u", 10, 3, 2, 1, 3, 800)
+
+
+def test_repair_restores_only_missing_users_of_complete_keys(spark):
+    key = lambda user, size=24: hashlib.md5(user.encode()).digest() + bytes(size - 16)
+    rows = [(key("a"), None, "/1"), (key("a", 20), None, "/2"), (key("b"), "other", "/3"), (key(""), None, None), (key("?"), None, "/5")]
+    stored = spark.createDataFrame(rows, "row_key binary, user_id string, page string")
+    known = spark.createDataFrame([("a",), ("a",), ("b",), ("",), (None,)], "user_id string")
+    got = {bytes(r.row_key): tuple(r)[1:] for r in pageviews.repair_users(stored, known).collect()}
+    assert got == {
+        key("a"): ("a", "/1", True), key("a", 20): (None, "/2", False), key("b"): ("other", "/3", False),
+        key(""): ("", None, True), key("?"): (None, "/5", False),
+    }
