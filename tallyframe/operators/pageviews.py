@@ -7,7 +7,7 @@ the row key. A stored row is one view; its cells do not matter for counting.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions import rowkeys as rk
@@ -204,3 +204,40 @@ def repair_users(rows: DataFrame, known_ids: DataFrame) -> DataFrame:
         "row_key", F.col("known_id").alias("user_id"), "page", F.col("known_id").isNotNull().alias("restored")
     )
     return rows.where(~open_rows).select("row_key", "user_id", "page", F.lit(False).alias("restored")).union(found)
+
+
+# A longer pause between two views of a user starts a new visit.
+VISIT_GAP_MS = 30 * 60 * 1000
+
+
+def visits(rows: DataFrame, gap_ms: int = VISIT_GAP_MS) -> DataFrame:
+    """Each user's stored views split into visits: ``user_hash, start_ms,
+    end_ms, view_count, page_count``.
+
+    The user and the time come from the row key; rows with an undecodable key
+    are left out. A view more than ``gap_ms`` after the one before it starts a
+    new visit. ``page_count`` counts distinct non-NULL pages.
+
+    Views in one slot of ``gap_ms`` on the clock always share a visit, so they
+    are collapsed first. Only slots are put in order per user, and their number
+    depends on the time a user is active, not on how many views there are.
+    """
+    key, slot = F.col("row_key"), ["user_hash", "slot"]
+    views = rows.where(rk.key_ok(key)).select(
+        F.substring(key, 1, rk.DIGEST_LENGTH).alias("user_hash"), rk.key_time(key).alias("ts_ms"), "page"
+    )
+    pages = views.groupBy("user_hash", (F.col("ts_ms") - F.pmod("ts_ms", F.lit(gap_ms))).alias("slot"), "page").agg(
+        F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms"), F.count(F.lit(1)).alias("views")
+    )
+    in_order = Window.partitionBy("user_hash").orderBy("slot")
+    slots = pages.groupBy(*slot).agg(F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"))
+    previous = F.lag("last_ms").over(in_order)
+    opens = previous.isNull() | (F.col("first_ms") - previous > gap_ms)
+    starts = slots.withColumn("opened_ms", F.when(opens, F.col("first_ms"))).select(
+        *slot, F.last("opened_ms", ignorenulls=True).over(in_order).alias("start_ms")
+    )
+    visit = ["user_hash", "start_ms"]
+    visit_pages = pages.join(starts, slot).groupBy(*visit, "page").agg(F.max("last_ms").alias("end_ms"), F.sum("views").alias("views"))
+    return visit_pages.groupBy(*visit).agg(
+        F.max("end_ms").alias("end_ms"), F.sum("views").alias("view_count"), F.count("page").alias("page_count")
+    )

@@ -8,6 +8,7 @@ never concentrate in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -16,16 +17,17 @@ from pyspark.sql import functions as F
 from tallyframe.functions.text import clean_token, pieces
 
 
-def tokens(lines: DataFrame, column: str = "value") -> DataFrame:
-    """One row per token of ``column``, as ``word`` (quotation marks removed).
+def tokens(lines: DataFrame, column: str = "value", keep: Sequence[str] = ()) -> DataFrame:
+    """One row per token of ``column``, as ``word`` (quotation marks removed),
+    with the columns ``keep`` of its line.
 
     Empty pieces from leading or trailing delimiters are dropped before the
     marks are removed, so a lone mark still yields the empty word.
     """
     return (
-        lines.select(F.explode(pieces(F.col(column))).alias("token"))
+        lines.select(*keep, F.explode(pieces(F.col(column))).alias("token"))
         .where(F.length("token") > 0)
-        .select(clean_token(F.col("token")).alias("word"))
+        .select(clean_token(F.col("token")).alias("word"), *keep)
     )
 
 
@@ -66,3 +68,32 @@ def frequent_words(lines: DataFrame, column: str = "value", min_share: Fraction
     total = counts.select(F.sum("word_count")).scalar()
     keep = F.col("word_count") * F.lit(share.denominator) >= total * F.lit(share.numerator)
     return counts.where(keep).select("word", F.col("word_count").cast("double").alias("approx_count"))
+
+
+def search_index(lines: DataFrame) -> DataFrame:
+    """For every word the files that contain it: ``word, file_name,
+    occurrences, first_offset, file_count, weight``.
+
+    ``first_offset`` is the offset of the first line with the word, and
+    ``file_count`` the number of files that have it. ``weight`` is
+    ``occurrences * ln(files / file_count)`` over all files, those without
+    words included, so a word that is everywhere weighs 0.
+
+    Occurrences are counted where the lines are read. What is joined afterwards
+    has one row per word and file, however often a word occurs.
+    """
+    postings = (
+        tokens(lines, keep=["file_name", "line_offset"])
+        .groupBy("word", "file_name")
+        .agg(F.count(F.lit(1)).alias("occurrences"), F.min("line_offset").alias("first_offset"))
+    )
+    file_counts = postings.groupBy("word").agg(F.count(F.lit(1)).alias("file_count"))
+    files = lines.select(F.count_distinct("file_name")).scalar()
+    return postings.join(file_counts, "word").select(
+        "word",
+        "file_name",
+        "occurrences",
+        "first_offset",
+        "file_count",
+        (F.col("occurrences") * F.log(files / F.col("file_count"))).alias("weight"),
+    )

@@ -158,3 +158,16 @@ def page_view_user_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     output = run_path(spark, "page_view_user_repair")
     keyed.write_keyed_table(pageviews.repair_users(rows, known), "row_key", output)
     return spark.read.parquet(output)
+
+
+def page_view_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits of each user, from the stored row keys."""
+    return pageviews.visits(tables.page_view_rows(spark, tables_dir))
+
+
+def page_view_generation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As many made-up views as ``view_events`` has rows, loaded into a keyed
+    table to test the load at that size. Returns the views."""
+    views = pageviews.generate_page_views(spark, tables.view_events(spark, tables_dir).count())
+    keyed.write_keyed_table(upsert.latest_values(views, KEY, CELLS, "seq"), KEY, run_path(spark, "generated_page_views"))
+    return views.select("seq", "user_id", "page", "ts_ms", KEY)

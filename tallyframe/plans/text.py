@@ -26,6 +26,11 @@ def approx_frequent_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.frequent_words(tables.text_lines(spark, tables_dir))
 
 
+def corpus_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The files of each word of ``text_lines``, with frequency and weight."""
+    return words.search_index(tables.text_lines(spark, tables_dir))
+
+
 def write_word_report(lines: DataFrame, path: str) -> None:
     """Count the words of ``lines`` and write ``word<TAB>count`` lines to
     ``path`` ascending by the UTF-8 bytes of the word; fails if ``path``

@@ -210,3 +210,14 @@ def test_repair_restores_only_missing_users_of_complete_keys(spark):
         key("a"): ("a", "/1", True), key("a", 20): (None, "/2", False), key("b"): ("other", "/3", False),
         key(""): ("", None, True), key("?"): (None, "/5", False),
     }
+
+
+def test_visits_split_after_a_long_pause(spark):
+    minute = 60_000
+    # Made-up views: a pause of exactly 30 minutes goes on, one millisecond more does not.
+    times = [(0, "/a"), (30 * minute, "/a"), (30 * minute, None), (60 * minute + 1, "/b"), (-5 * minute, "/c")]
+    rows = pageviews.with_row_key(spark.createDataFrame([("u", p, t) for t, p in times], "user_id string, page string, ts_ms bigint"))
+    short = spark.createDataFrame([(bytes(9), "u", "/a")], "row_key binary, user_id string, page string")
+    got = pageviews.visits(rows.select("row_key", "user_id", "page").union(short))
+    assert sorted(tuple(r)[1:] for r in got.collect()) == [(-5 * minute, 30 * minute, 4, 2), (60 * minute + 1, 60 * minute + 1, 1, 1)]
+    assert pageviews.visits(short).count() == 0
