@@ -129,8 +129,15 @@ def arrival_delay_averages(lines: DataFrame, on_error: str = "drop") -> DataFram
         arrival_delays(lines, on_error)
         .groupBy("flight_number")
         .agg(F.sum("arr_delay").alias("total"), F.count(F.lit(1)).alias("lines"))
-        .where(F.col("total") > 0)
-        .select("flight_number", _truncated_mean("total", "lines").cast("long").alias("avg_arr_delay"))
+        .transform(late_means)
+    )
+
+
+def late_means(totals: DataFrame) -> DataFrame:
+    """``flight_number, avg_arr_delay`` where the ``total`` over ``lines`` is
+    positive."""
+    return totals.where(F.col("total") > 0).select(
+        "flight_number", _truncated_mean("total", "lines").cast("long").alias("avg_arr_delay")
     )
 
 
@@ -272,23 +279,55 @@ def rejected_departure_lines(lines: DataFrame) -> DataFrame:
     return data_lines(lines).where(~valid).select(*lines.columns)
 
 
-def lines_without_flight_number(lines: DataFrame) -> DataFrame:
-    """Non-header lines with fewer than 10 fields, for quarantine."""
-    return data_lines(lines).where(F.size("fields") < fl.FLIGHT_NUMBER_FIELDS).select(*lines.columns)
+def _per_flight_or_rejected(lines: DataFrame, valid: Column, total: Column) -> DataFrame:
+    """One row per flight number over the ``valid`` lines (``flight_number``,
+    ``total``, ``lines``) and one per distinct other line (``rejected``, the
+    line with its origin, and ``lines``, its copies).
+
+    Lines are read and parsed once for both, and only rejected text is shuffled.
+    """
+    flight = F.when(valid, fl.field(F.col("fields"), fl.FLIGHT_NUMBER)).alias("flight_number")
+    rejected = F.when(~valid, F.struct(*lines.columns)).alias("rejected")
+    return data_lines(lines).groupBy(flight, rejected).agg(F.sum(total).cast("long").alias("total"), F.count(F.lit(1)).alias("lines"))
+
+
+def departures_or_rejected(lines: DataFrame) -> DataFrame:
+    """Departure delay totals per flight, and the lines that the strict
+    departure rule rejects, from one pass over ``lines``."""
+    delay, valid = departure_rule(F.col("fields"))
+    return _per_flight_or_rejected(lines, valid, delay)
+
+
+def arrivals_or_rejected(lines: DataFrame) -> DataFrame:
+    """Arrival delay totals per flight, and the lines without a flight number,
+    from one pass over ``lines``."""
+    f = F.col("fields")
+    delay = F.coalesce(fl.strict_int(fl.field(f, fl.ARR_DELAY)), F.lit(0))
+    return _per_flight_or_rejected(lines, F.size(f) >= fl.FLIGHT_NUMBER_FIELDS, delay)
+
+
+def rejected_of(groups: DataFrame) -> DataFrame:
+    """The rejected lines among ``groups``, each once, with their ``copies``."""
+    return groups.where(F.col("rejected").isNotNull()).select("rejected.*", F.col("lines").alias("copies"))
+
+
+def line_copies(lines: DataFrame) -> DataFrame:
+    """``file_name, line_offset, copies`` for every line delivered more than
+    once (rows equal in file name and offset are copies). No text is read."""
+    return lines.groupBy("file_name", "line_offset").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
-def duplicate_lines(lines: DataFrame) -> DataFrame:
-    """``file_name, line_offset, value, copies`` for every line delivered
-    more than once (rows equal in file name and offset are copies).
+def duplicate_lines(lines: DataFrame, copies: DataFrame) -> DataFrame:
+    """The lines listed in ``copies`` with their text: ``file_name,
+    line_offset, value, copies``.
 
-    Counting is a grouped count with a partial phase, so even a line copied
-    into a large share of all rows costs one row per partition in the
-    shuffle.
+    With ``copies`` read from a stored table Spark knows its size, and while it
+    is small no line text is shuffled but that of the copies.
     """
     return (
-        lines.groupBy("file_name", "line_offset")
-        .agg(F.any_value("value").alias("value"), F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") > 1)
+        lines.join(copies, ["file_name", "line_offset"])
+        .groupBy("file_name", "line_offset")
+        .agg(F.any_value("value").alias("value"), F.any_value("copies").alias("copies"))
     )
 
 

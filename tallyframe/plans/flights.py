@@ -55,21 +55,13 @@ def parse_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flights.parse_flights(tables.flight_lines(spark, tables_dir))
 
 
-def write_line_status(lines: DataFrame, path: str) -> str:
-    """Classify every distinct line once and write the result to ``path``
-    partitioned by ``status``. The ``status=rejected`` folder is the
-    quarantine of rejected lines (file name, offset, text, parse flag);
-    its location is returned."""
-    flights.validate_flight_lines(lines).write.mode("errorifexists").partitionBy("status").parquet(path)
-    return f"{path.rstrip('/')}/status=rejected"
-
-
 def flight_line_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Status of every distinct line, written once (rejected lines land in
-    their own quarantine folder) and read back."""
-    path = run_path(spark, "flight_line_status")
-    write_line_status(tables.flight_lines(spark, tables_dir), path)
-    return spark.read.parquet(path).select("file_name", "line_offset", "value", "status", "parse_ok")
+    """Status of every distinct line. Rejected lines are also set aside, each
+    once, with file name and offset."""
+    lines = tables.flight_lines(spark, tables_dir)
+    rejected = flights.rejected_departure_lines(lines).dropDuplicates(["file_name", "line_offset"])
+    keyed.write_quarantine(rejected, run_path(spark, "flight_lines_rejected"))
+    return flights.validate_flight_lines(lines)
 
 
 def flight_delay_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,8 +86,8 @@ def approx_dep_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
 
 def refresh_totals(stored: DataFrame, batch_totals: DataFrame) -> DataFrame:
     """Stored totals with ``batch_totals`` upserted: a batch total replaces
-    the stored one (never adds to it); notes and untouched rows survive. ``written_ms`` becomes
-    the current time where a total is new or changed."""
+    the stored one (never adds to it); notes and untouched rows survive.
+    ``written_ms`` becomes the current time where a total is new or changed."""
     written = ("written_ms", F.unix_millis(F.current_timestamp())) if "written_ms" in stored.columns else None
     return upsert.merge_latest(stored, batch_totals, TOTALS_KEY, ["total_dep_delay"], written)
 
@@ -103,14 +95,15 @@ def refresh_totals(stored: DataFrame, batch_totals: DataFrame) -> DataFrame:
 def refresh_air_totals(lines: DataFrame, stored: DataFrame, output_path: str, quarantine_path: str) -> None:
     """Upsert this batch's departure totals into the stored totals table.
 
-    Rejected lines go to ``quarantine_path`` with file name, offset and text.
-    The merged table is written to ``output_path``, which must not exist yet. Applying the same lines to the result again
-    gives the same table. The batch totals (one row per flight number) are
-    materialized once as a reliable checkpoint in the shared work folder, so
-    the merge and its range sampling reuse them.
+    Rejected lines go to ``quarantine_path`` with file name, offset and text,
+    each once with its number of copies. The merged table is written to
+    ``output_path``, which must not exist yet. Applying the same lines to the
+    result again gives the same table. Totals and rejected lines come from one
+    pass over the lines, saved once in the shared work folder.
     """
-    keyed.write_quarantine(flights.rejected_departure_lines(lines), quarantine_path)
-    batch = materialize(flights.departure_delay_totals(lines, on_error="drop"))
+    groups = materialize(flights.departures_or_rejected(lines))
+    keyed.write_quarantine(flights.rejected_of(groups), quarantine_path)
+    batch = groups.where(F.col("rejected").isNull()).select(TOTALS_KEY, F.col("total").alias("total_dep_delay"))
     keyed.write_key_ranges(refresh_totals(stored, batch), TOTALS_KEY, output_path)
 
 
@@ -127,39 +120,41 @@ def air_delay_table_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(output).select(*TOTALS_COLUMNS)
 
 
-def replay_file_runs(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """The totals table after one replacing upsert per source file, applied
-    in ascending file-name order.
+def write_file_runs(lines: DataFrame, path: str) -> None:
+    """Write the upserts of one run per source file to ``path``, in file order:
+    the totals that each file replaces. One pass over the lines makes all."""
+    keyed.write_keyed_table(flights.file_delay_totals(lines), "file_name", path)
 
-    Each run replaces the totals of the flights its file holds, so after all
-    runs a flight's total is the one from the last file that has a valid
-    line for it. That is computed in one pass (per-file totals, then
-    ``max_by`` on the file name) instead of one job per file, and the result
-    is upserted once. The per-flight result is materialized once (a reliable
-    checkpoint), so the merge and its range sampling read it instead of
-    re-parsing the lines.
+
+def replay_file_runs(runs: DataFrame, stored: DataFrame, last_file: str | None = None) -> DataFrame:
+    """The totals table after the upserts ``runs`` up to ``last_file`` (all
+    without it), in ascending file-name order.
+
+    A run replaces the totals of the flights that its file holds, so a flight
+    has the total of the last file with a valid line for it.
     """
-    per_file = flights.file_delay_totals(lines)
-    last_run = per_file.groupBy(TOTALS_KEY).agg(
-        F.max_by("total_dep_delay", "file_name").alias("total_dep_delay")
-    )
-    return refresh_totals(stored, materialize(last_run))
+    if last_file is not None:
+        runs = runs.where(F.col("file_name") <= last_file)
+    return refresh_totals(stored, upsert.latest_values(runs, TOTALS_KEY, ["total_dep_delay"], "file_name"))
 
 
 def monthly_delay_table_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``air_totals`` after replaying one totals run per source file."""
     output = run_path(spark, "air_totals_replayed")
-    stored = tables.air_totals(spark, tables_dir)
-    replayed = replay_file_runs(tables.flight_lines(spark, tables_dir), stored)
+    runs = f"{output}_runs"
+    write_file_runs(tables.flight_lines(spark, tables_dir), runs)
+    replayed = replay_file_runs(spark.read.parquet(runs), tables.air_totals(spark, tables_dir))
     keyed.write_key_ranges(replayed, TOTALS_KEY, output)
     return spark.read.parquet(output).select(*TOTALS_COLUMNS)
 
 
 def write_flight_means(lines: DataFrame, output_path: str, quarantine_path: str) -> None:
     """Keyed table of late-flight arrival means, one row per flight number;
-    lines without a flight number are set aside."""
-    keyed.write_quarantine(flights.lines_without_flight_number(lines), quarantine_path)
-    keyed.write_keyed_table(flights.arrival_delay_averages(lines, on_error="drop"), TOTALS_KEY, output_path)
+    lines without a flight number are set aside, each once with its number of
+    copies. Both come from one pass over the lines."""
+    groups = materialize(flights.arrivals_or_rejected(lines))
+    keyed.write_quarantine(flights.rejected_of(groups), quarantine_path)
+    keyed.write_keyed_table(flights.late_means(groups.where(F.col("rejected").isNull())), TOTALS_KEY, output_path)
 
 
 def flight_means_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,7 +213,10 @@ def flight_record_table_write(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def duplicate_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flight lines delivered more than once, with their number of copies."""
-    return flights.duplicate_lines(tables.flight_lines(spark, tables_dir))
+    lines = tables.flight_lines(spark, tables_dir)
+    path = run_path(spark, "flight_line_copies")
+    keyed.write_table(flights.line_copies(lines), path)
+    return flights.duplicate_lines(lines, spark.read.parquet(path))
 
 
 def misfiled_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,9 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.operators import flights
-from tallyframe.operators.upsert import merge_latest
+from tallyframe.plans.flights import TOTALS_COLUMNS, refresh_totals
 from tallyframe.sources.tables import LINES_SCHEMA
-from tallyframe.streaming.common import publisher, read_file_stream, read_latest, session_for_state, start
+from tallyframe.streaming.common import (
+    BATCH_COLUMN,
+    batch_path,
+    publish_batch,
+    read_changes,
+    read_file_stream,
+    session_for_state,
+    start,
+)
 
 RECORD_COLUMNS = ["file_name", "line_offset", "flight_number", "arr_delay", "dep_delay", "distance", "parse_ok"]
 
@@ -20,25 +28,35 @@ def start_departure_totals(
     checkpoint: str,
     output: str,
     rejected_output: str,
+    stored: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     interval: str | None = None,
     state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
-    """Keep per-flight departure totals current as lines arrive.
-
-    Two queries share the source. One runs the strict-rule totals as a
-    stateful aggregation (running sums in the checkpoint's state store) and
-    publishes the flights whose totals changed in each micro-batch to the
-    change log at ``output``. The other appends rejected lines, with file
-    name and offset, to ``rejected_output`` through the exactly-once file
-    sink.
+    """Keep the totals table ``stored`` current as lines arrive.
+
+    Two queries share the source. One keeps running sums by the strict rule in
+    the checkpoint's state store. After each micro-batch it upserts the totals
+    that changed and writes the whole table, one row per flight number, as a
+    new version under ``output`` (``read_totals``). A replayed batch starts from
+    the version before it, so it changes nothing. The other query appends
+    rejected lines, with file name and offset, to ``rejected_output`` through
+    the exactly-once file sink.
     """
     spark = session_for_state(spark, state_partitions)
     lines = read_file_stream(spark, source, LINES_SCHEMA, max_files_per_trigger)
     totals = flights.departure_delay_totals(lines, on_error="drop")
+    changes = f"{checkpoint.rstrip('/')}/changed_totals"
+
+    def upsert_batch(changed: DataFrame, batch_id: int) -> None:
+        publish_batch(changed, changes, batch_id)
+        read = changed.sparkSession.read
+        before = read.parquet(batch_path(output, batch_id - 1) if batch_id else stored)
+        publish_batch(refresh_totals(before, read.parquet(batch_path(changes, batch_id))), output, batch_id)
+
     totals_query = start(
-        totals.writeStream.outputMode("update").foreachBatch(publisher(output)),
+        totals.writeStream.outputMode("update").foreachBatch(upsert_batch),
         f"{checkpoint.rstrip('/')}/totals",
         available_now,
         interval,
@@ -52,16 +70,10 @@ def start_departure_totals(
     return [totals_query, rejected_query]
 
 
-def read_running_totals(spark: SparkSession, output: str) -> DataFrame:
-    """Current running ``flight_number, total_dep_delay``."""
-    return read_latest(spark, output, "flight_number", ["total_dep_delay"])
-
-
-def read_refreshed_totals(spark: SparkSession, stored: DataFrame, output: str) -> DataFrame:
-    """The stored totals table with the running totals upserted: a running
-    total replaces the stored value; notes and other flights survive."""
-    merged = merge_latest(stored, read_running_totals(spark, output), "flight_number", ["total_dep_delay"])
-    return merged.select("flight_number", "total_dep_delay", "note")
+def read_totals(spark: SparkSession, output: str) -> DataFrame:
+    """The totals table after the last finished batch."""
+    last = read_changes(spark, output).agg(F.max(BATCH_COLUMN)).first()[0]
+    return spark.read.parquet(batch_path(output, last)).select(*TOTALS_COLUMNS)
 
 
 def start_flight_record_ingest(

@@ -14,6 +14,7 @@ from tallyframe.operators import pageviews
 from tallyframe.sources.keyed import write_keyed_table
 from tallyframe.sources.tables import VIEW_EVENTS_SCHEMA
 from tallyframe.streaming.common import (
+    BATCH_COLUMN,
     batch_path,
     publish_batch,
     publisher,
@@ -72,16 +73,31 @@ def start_page_view_ingest(
     return start(events.writeStream.foreachBatch(write_batch), checkpoint, available_now, interval)
 
 
-def read_page_view_table(spark: SparkSession, output: str) -> DataFrame:
-    """Current keyed page-view table ``row_key, user_id, page``."""
+def _cells_with_seq(spark: SparkSession, output: str, version: str | None) -> DataFrame:
+    """Per row key the latest cells, the ``seq`` that wrote each, and the last
+    batch that held the key; from ``version`` and the batches after it."""
     changes = read_changes(spark, output)
-    return changes.groupBy("row_key").agg(*[F.max_by(F.col(c), F.col(f"{c}_seq")).alias(c) for c in CELLS])
+    if version:
+        folded = spark.read.parquet(version)
+        last = folded.agg(F.coalesce(F.max(BATCH_COLUMN), F.lit(-1))).first()[0]
+        changes = folded.unionByName(changes.where(F.col(BATCH_COLUMN) > last))
+    latest = [x for c in CELLS for x in (F.max_by(c, f"{c}_seq").alias(c), F.max(f"{c}_seq").alias(f"{c}_seq"))]
+    return changes.groupBy("row_key").agg(*latest, F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
 
 
-def compact_page_view_table(spark: SparkSession, output: str, table_path: str) -> None:
-    """Write the current keyed page-view table as one version at
-    ``table_path``, in row-key order."""
-    write_keyed_table(read_page_view_table(spark, output), "row_key", table_path)
+def read_page_view_table(spark: SparkSession, output: str, version: str | None = None) -> DataFrame:
+    """Current keyed page-view table ``row_key, user_id, page``. With a
+    ``version`` written by ``compact_page_view_table`` only the batches after it
+    are read from the change log."""
+    return _cells_with_seq(spark, output, version).select("row_key", *CELLS)
+
+
+def compact_page_view_table(spark: SparkSession, output: str, table_path: str, version: str | None = None) -> None:
+    """Write the current keyed page-view table as a new version at
+    ``table_path``, in row-key order, starting from an earlier ``version`` if
+    there is one. The version keeps the ``seq`` of each cell, so a late event
+    still loses to a newer one."""
+    write_keyed_table(_cells_with_seq(spark, output, version), "row_key", table_path)
 
 
 KEYS_SCHEMA = "row_key binary, ts_ms bigint"
@@ -136,7 +152,7 @@ def _two_stages(
     first = start_key_stage(spark, source, keys_output, f"{root}/key_stage", max_files_per_trigger, available_now, interval)
     if available_now:
         first.awaitTermination()
-    keys = read_file_stream(spark, f"{keys_output}/*", T.StructType.fromDDL(KEYS_SCHEMA))
+    keys = read_file_stream(spark, f"{keys_output}/*", T.StructType.fromDDL(KEYS_SCHEMA), max_files_per_trigger)
     second = second_stage(keys.dropDuplicates(["row_key"]), f"{root}/count_stage")
     return second if available_now else [first, second]
 

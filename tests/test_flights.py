@@ -150,12 +150,14 @@ def test_file_replay_equals_sequential_upserts(spark):
     stored = spark.createDataFrame(
         [("1", 100, "keep"), ("9", 4, None)], "flight_number string, total_dep_delay bigint, note string"
     )
-    replayed = sorted(tuple(r) for r in flight_jobs.replay_file_runs(lines, stored).collect())
+    runs = flights.file_delay_totals(lines)
     table = stored
     for name in sorted(files):  # brute force: one upsert per file, in file order
         batch = flights.departure_delay_totals(lines.where(F.col("file_name") == name))
         table = upsert.merge_latest(table, batch, "flight_number", ["total_dep_delay"])
-    assert replayed == sorted(tuple(r) for r in table.collect())
+        replayed = sorted(tuple(r) for r in flight_jobs.replay_file_runs(runs, stored, last_file=name).collect())
+        assert replayed == sorted(tuple(r) for r in table.collect())
+    assert replayed == sorted(tuple(r) for r in flight_jobs.replay_file_runs(runs, stored).collect())
     assert replayed == [("1", -7, "keep"), ("2", 3, None), ("3", 0, None), ("9", 4, None)]
 
 
@@ -184,7 +186,8 @@ def test_refresh_is_idempotent(spark, scratch):
     got = {r.flight_number: (r.total_dep_delay, r.note) for r in v1.collect()}
     assert got["10"] == (5, "keep") and got["77"] == (4, None) and got["21"] == (6, None)
     rejected = spark.read.parquet(os.path.join(scratch, "q1"))
-    assert rejected.count() == 6 and rejected.columns == ["file_name", "line_offset", "value"]
+    assert rejected.count() == 6 and rejected.columns == ["file_name", "line_offset", "value", "copies"]
+    assert {r.copies for r in rejected.collect()} == {1}
     second = os.path.join(scratch, "v2")
     flight_jobs.refresh_air_totals(lines, v1, second, os.path.join(scratch, "q2"))
     assert sorted(spark.read.parquet(second).collect()) == sorted(v1.collect())
@@ -212,9 +215,12 @@ def test_delay_tables_from_text_files(spark, scratch):
 
 def test_duplicate_lines(spark):
     df = frame(spark, CLEAN[:3])
-    got = sorted((r.line_offset, r.copies) for r in flights.duplicate_lines(df.union(df).union(df.limit(1))).collect())
-    assert got == [(0, 3), (100, 2), (200, 2)]
-    assert flights.duplicate_lines(df).count() == 0
+    again = df.union(df).union(df.limit(1))
+    got = flights.duplicate_lines(again, flights.line_copies(again)).collect()
+    assert sorted((r.line_offset, r.value, r.copies) for r in got) == [
+        (0, CLEAN[0], 3), (100, CLEAN[1], 2), (200, CLEAN[2], 2)
+    ]
+    assert flights.line_copies(df).count() == 0
 
 
 def test_misfiled_lines(spark):

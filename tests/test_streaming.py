@@ -44,18 +44,23 @@ def test_word_count_survives_restart(spark, scratch):
 
 def test_departure_totals_stream_upserts_stored_table(spark, scratch):
     landing, ck, out, rej = (os.path.join(scratch, p) for p in ("in", "ck", "out", "rej"))
-    stored = spark.createDataFrame(
+    stored = f"{scratch}/stored"
+    spark.createDataFrame(
         [("10", 99, "keep", 1), ("77", 4, None, 2)], "flight_number string, total_dep_delay bigint, note string, written_ms bigint"
-    )
+    ).write.parquet(stored)
+    after = [
+        [("10", 5, "keep"), ("77", 4, None)],
+        [("10", 3, "keep"), ("77", 4, None), ("9", 0, None)],
+    ]
     waves = [
         [("f1", 0, "Year,Month"), ("f1", 10, "2008,1,1,x,x,x,x,x,AA,10,N,x,x,x,0,5,A,B,1")],
         [("f2", 0, "2008,1,1,x,x,x,x,x,AA,10,N,x,x,x,0,-2,A,B,1"), ("f2", 10, "2008,5,7"), ("f2", 20, "2008,1,1,x,x,x,x,x,AA,9,N,x,x,x,0,NA,A,B,1")],
     ]
     for i, wave in enumerate(waves):
         arrive(spark, wave, LINE_SCHEMA, landing, f"{i:03d}")
-        run(sflights.start_departure_totals(spark, f"{landing}/*", ck, out, rej, max_files_per_trigger=1))
-    got = sorted(tuple(r) for r in sflights.read_refreshed_totals(spark, stored, out).collect())
-    assert got == [("10", 3, "keep"), ("77", 4, None), ("9", 0, None)]
+        run(sflights.start_departure_totals(spark, f"{landing}/*", ck, out, rej, stored, max_files_per_trigger=1))
+        assert sorted(tuple(r) for r in sflights.read_totals(spark, out).collect()) == after[i]
+    assert spark.read.parquet(out).where("written_ms IS NULL").count() == 0
     assert [r.value for r in spark.read.parquet(rej).collect()] == ["2008,5,7"]
 
 
@@ -69,6 +74,11 @@ def test_page_view_ingest_equals_one_shot_load(spark, scratch):
     for i, wave in enumerate(waves):
         arrive(spark, wave, EVENT_SCHEMA, landing, f"{i:03d}")
         run(spageviews.start_page_view_ingest(spark, f"{landing}/*", ck, out, rej, max_files_per_trigger=1))
+        so_far = spark.createDataFrame([r for w in waves[: i + 1] for r in w], EVENT_SCHEMA)
+        previous = f"{scratch}/v{i - 1}" if i else None
+        current = spageviews.read_page_view_table(spark, out, previous)
+        assert sorted(map(tuple, current.collect())) == sorted(map(tuple, view_jobs.latest_cells(so_far).collect()))
+        spageviews.compact_page_view_table(spark, out, f"{scratch}/v{i}", previous)
     everything = spark.createDataFrame([r for w in waves for r in w], EVENT_SCHEMA)
     expected = sorted(tuple(r) for r in view_jobs.latest_cells(everything).collect())
     got = sorted(tuple(r) for r in spageviews.read_page_view_table(spark, out).collect())
@@ -92,6 +102,24 @@ def test_hourly_views_count_late_repeats_once(spark, scratch):
     assert dict(spageviews.read_hourly_views(spark, out).collect()) == expected == {0: 1, 5: 1, 23: 2}
 
 
+def test_hourly_views_while_events_keep_arriving(spark, scratch):
+    """Both stages run at once; the second picks up what the first leaves."""
+    import time
+
+    landing, out = f"{scratch}/in", f"{scratch}/out"
+    arrive(spark, [(1, "u", "p", 0, 1), (2, "u", "p", 0, 2)], EVENT_SCHEMA, landing, "000")
+    running = spageviews.start_hourly_views(spark, f"{landing}/*", f"{scratch}/ck", out, max_files_per_trigger=1, available_now=False)
+    arrive(spark, [(3, "u", "p", 0, 3), (4, "v", "p", 0, 4)], EVENT_SCHEMA, landing, "001")
+    got, deadline = {}, time.time() + 90
+    while got != {0: 2} and time.time() < deadline:
+        time.sleep(0.5)
+        if os.path.isdir(out) and any(os.path.exists(f"{out}/{b}/_SUCCESS") for b in os.listdir(out)):
+            got = dict(spageviews.read_hourly_views(spark, out).collect())
+    for query in running:
+        query.stop()
+    assert got == {0: 2}
+
+
 def test_clock_hours_and_late_windows(spark, scratch):
     hour = 3_600_000
     base = 1_388_534_400_000

@@ -19,7 +19,8 @@ def test_file_replay_equals_upsert_loop(spark, data_root, scratch):
     tables_dir = f"{data_root}/sf0.01"
     lines = tables.flight_lines(spark, tables_dir)
     stored = tables.air_totals(spark, tables_dir).select("flight_number", "total_dep_delay", "note")
-    replayed = flight_jobs.replay_file_runs(lines, stored)
+    flight_jobs.write_file_runs(lines, f"{scratch}/runs")
+    replayed = flight_jobs.replay_file_runs(spark.read.parquet(f"{scratch}/runs"), stored)
     table = stored
     names = sorted(r[0] for r in lines.select("file_name").distinct().collect())
     for i, name in enumerate(names):  # brute force: one written table version per source file, in order
