@@ -222,22 +222,20 @@ def visits(rows: DataFrame, gap_ms: int = VISIT_GAP_MS) -> DataFrame:
     are collapsed first. Only slots are put in order per user, and their number
     depends on the time a user is active, not on how many views there are.
     """
-    key, slot = F.col("row_key"), ["user_hash", "slot"]
+    key, slot, visit = F.col("row_key"), ["user_hash", "slot"], ["user_hash", "start_ms"]
+    time = rk.key_time(key)
     views = rows.where(rk.key_ok(key)).select(
-        F.substring(key, 1, rk.DIGEST_LENGTH).alias("user_hash"), rk.key_time(key).alias("ts_ms"), "page"
-    )
-    pages = views.groupBy("user_hash", (F.col("ts_ms") - F.pmod("ts_ms", F.lit(gap_ms))).alias("slot"), "page").agg(
-        F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms"), F.count(F.lit(1)).alias("views")
+        F.substring(key, 1, rk.DIGEST_LENGTH).alias("user_hash"), time.alias("ts_ms"), (time - F.pmod(time, F.lit(gap_ms))).alias("slot"), "page"
     )
+    slots = views.groupBy(*slot).agg(F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms"))
     in_order = Window.partitionBy("user_hash").orderBy("slot")
-    slots = pages.groupBy(*slot).agg(F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"))
     previous = F.lag("last_ms").over(in_order)
     opens = previous.isNull() | (F.col("first_ms") - previous > gap_ms)
     starts = slots.withColumn("opened_ms", F.when(opens, F.col("first_ms"))).select(
         *slot, F.last("opened_ms", ignorenulls=True).over(in_order).alias("start_ms")
     )
-    visit = ["user_hash", "start_ms"]
-    visit_pages = pages.join(starts, slot).groupBy(*visit, "page").agg(F.max("last_ms").alias("end_ms"), F.sum("views").alias("views"))
+    pages = views.groupBy(*slot, "page").agg(F.max("ts_ms").alias("end_ms"), F.count(F.lit(1)).alias("views"))
+    visit_pages = pages.join(starts, slot).groupBy(*visit, "page").agg(F.max("end_ms").alias("end_ms"), F.sum("views").alias("views"))
     return visit_pages.groupBy(*visit).agg(
         F.max("end_ms").alias("end_ms"), F.sum("views").alias("view_count"), F.count("page").alias("page_count")
     )
