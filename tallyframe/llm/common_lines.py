@@ -15,7 +15,7 @@ def line_hash(line: Column) -> Column:
 
 def has_word(line: Column) -> Column:
     """Whether a line holds anything but ASCII blanks."""
-    return F.trim(F.lit(" \t\x0b\f\r"), line) != ""
+    return F.trim(line, F.lit(" \t\x0b\f\r")) != ""
 
 
 def common_lines(docs: DataFrame, most_share: float, least_documents: int) -> DataFrame:

@@ -147,6 +147,13 @@ def test_common_lines_deplete_and_go(spark):
     assert got[3] == (own(3), 1) and got[101] == ("short 1", 20) and got[200] == (rows[-2][1], 0) and got[201] == (None, 0)
 
 
+def test_blank_lines_stay_and_are_no_repeats(spark):
+    text = lambda i: f"first {i}\n\nsecond {i}\n \t\r\n\nthird {i}\n\n"
+    docs = spark.createDataFrame([(i, text(i), "site") for i in range(20)], "doc_id long, text string, source string")
+    assert by_id(without_boilerplate(docs)) == {i: (text(i), "site", 0) for i in range(20)}
+    assert {r.n_dup_lines for r in line_quality(docs).collect()} == {0}
+
+
 def test_personal_data(spark, empty):
     phone, card = "+1 (555) 010-4477", "4111 1111 1111 1111"
     rows = [
