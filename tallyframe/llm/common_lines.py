@@ -18,6 +18,14 @@ def has_word(line: Column) -> Column:
     return F.trim(line, F.lit(" \t\x0b\f\r")) != ""
 
 
+def widespread_lines(docs: DataFrame, least_documents: int) -> DataFrame:
+    """``host`` and ``line``, the lines found in at least ``least_documents``
+    distinct documents of the host. ``docs`` is as for ``common_lines``."""
+    docs = docs.select("host", "text_hash", F.array_distinct("lines").alias("lines")).dropDuplicates(["host", "text_hash"])
+    counted = docs.select("host", F.explode("lines").alias("line")).groupBy("host", "line").count()
+    return saved(counted.filter(F.col("count") >= least_documents).select("host", "line"), "common_lines")
+
+
 def common_lines(docs: DataFrame, most_share: float, least_documents: int) -> DataFrame:
     """``host`` and ``common``, the hashes of lines found in more than
     ``most_share`` of the host's documents and in ``least_documents`` at least.
