@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from tallyframe.llm.common_lines import common_lines, has_word, line_hash
 
 
-def without_boilerplate(docs: DataFrame, most_share: float = 0.1, least_pages: int = 10, host: str = "source") -> DataFrame:
+def without_boilerplate(docs: DataFrame, most_share: float = 0.001, least_pages: int = 10, host: str = "source") -> DataFrame:
     """``docs`` with each ``text`` freed of boilerplate lines, and the column
     ``n_lines_removed``. All rows stay, and texts without such lines are unchanged.
 
     A line is boilerplate if more than ``most_share`` of the distinct pages of
     its ``host`` hold it, and at least ``least_pages`` of them. Case and outer
     blanks make no difference; blank lines stay. Rows without a host form one
-    host. Null texts stay null."""
+    host. Null texts stay null.
+
+    Licence lines and the like stand on well under 1% of a host's pages, lines
+    that a few related pages share on fewer than one in a thousand."""
     lines = F.split("text", "\n")
     pages = docs.filter("text IS NOT NULL").select(F.col(host).alias("host"), F.xxhash64("text").alias("text_hash"), F.transform(F.filter(lines, has_word), line_hash).alias("lines"))
     common = common_lines(pages, most_share, least_pages).withColumnsRenamed({"host": "__host", "common": "__common"})
