@@ -31,6 +31,9 @@ _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _TOKEN = re.compile(r"[^\x20\x09-\x0D]*[0-9@][^\x20\x09-\x0D]*")
+#: Groups of digits with single blanks, brackets or hyphens between them, as in
+#: (555) 010-4477; not a part of a longer word, date with time or decimal number.
+_GROUPS = re.compile(r"(?<![\w.@/+-])(?:\+?[0-9]++|\+?\((?=[0-9]++\))[0-9]++)(?:(?:\)?[\x20-]\(?|[()])[0-9]{2,}+)+(?![\w@/]|[.,:-][0-9])")
 _DIGITS = re.compile(r"[0-9]+")
 
 Span = tuple[int, int, int]
@@ -68,20 +71,32 @@ def patterns(text: str) -> list[Span]:
     return sorted(spans)
 
 
+def _tokens(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """The tokens between two places: numbers of 7 to 19 digits written in
+    groups, and what blanks separate around them."""
+    for m in _GROUPS.finditer(text, start, end):
+        if 7 <= sum(map(len, _DIGITS.findall(m[0]))) <= 19:
+            yield from (x.span() for x in _TOKEN.finditer(text, start, m.start()))
+            yield m.span()
+            start = m.end()
+    yield from (x.span() for x in _TOKEN.finditer(text, start, end))
+
+
 class Tokens:
     """The digit- or @-bearing tokens of a text, with their features and keys.
-    Tokens inside one pattern match count as one."""
+    Tokens inside one pattern match count as one, and so do the groups of digits
+    of one number."""
 
     def __init__(self, text: str, base: list[Span]) -> None:
         spans, labels, done = [], [], 0
         for start, kind, end in base:
             if start >= done:
-                spans += [(m.start(), m.end()) for m in _TOKEN.finditer(text, done, start)]
+                spans += _tokens(text, done, start)
                 labels += [0] * (len(spans) - len(labels))
                 spans.append((start, end))
                 labels.append(kind + 1)
                 done = end
-        spans += [(m.start(), m.end()) for m in _TOKEN.finditer(text, done)]
+        spans += _tokens(text, done, len(text))
         self.spans, self.labels = spans, np.array(labels + [0] * (len(spans) - len(labels)))
         self.features, self.keys = [], []
         for start, end in spans:
