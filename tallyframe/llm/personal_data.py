@@ -34,6 +34,8 @@ _TOKEN = re.compile(r"[^\x20\x09-\x0D]*[0-9@][^\x20\x09-\x0D]*")
 #: Groups of digits with single blanks, brackets or hyphens between them, as in
 #: (555) 010-4477; not a part of a longer word, date with time or decimal number.
 _GROUPS = re.compile(r"(?<![\w.@/+-])(?:\+?[0-9]++|\+?\((?=[0-9]++\))[0-9]++)(?:(?:\)?[\x20-]\(?|[()])[0-9]{2,}+)+(?![\w@/]|[.,:-][0-9])")
+#: Numbers that have a phone number's length: dates with or without a time, and book numbers.
+_NO_PHONE = re.compile(r"(?:19|20)[0-9]{2}-?[01][0-9]-?[0-3][0-9](?![0-9])|97[89][\x20-]?[0-9]")
 _DIGITS = re.compile(r"[0-9]+")
 
 Span = tuple[int, int, int]
@@ -82,6 +84,12 @@ def _tokens(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
     yield from (x.span() for x in _TOKEN.finditer(text, start, end))
 
 
+def _possible(token: str, digits: str) -> tuple[bool, ...]:
+    """For no label and each kind, whether the token can be a form of it."""
+    phone = 7 <= len(digits) <= 15 and not any(x.isalpha() or x in "@_/" for x in token) and not _NO_PHONE.match(token)
+    return True, "@" in token, token.count(".") >= 3, 14 <= len(digits) <= 19 and luhn(digits), phone
+
+
 class Tokens:
     """The digit- or @-bearing tokens of a text, with their features and keys.
     Tokens inside one pattern match count as one, and so do the groups of digits
@@ -98,14 +106,20 @@ class Tokens:
                 done = end
         spans += _tokens(text, done, len(text))
         self.spans, self.labels = spans, np.array(labels + [0] * (len(spans) - len(labels)))
-        self.features, self.keys = [], []
+        self.features, self.keys, self.possible = [], [], []
         for start, end in spans:
             token = text[start:end]
             digits = "".join(_DIGITS.findall(token))
             before = text[max(0, start - 30) : start].split()
             self.features.append((f"digits {min(len(digits), 20)}", f"marks {'@' in token:d} {min(token.count('.'), 4)} {'(' in token:d} {'-' in token:d} {token[:1] == '+':d}", f"after {before[-1].lower().strip(':=(') if before else ''}"))
+            self.possible.append(_possible(token, digits))
             self.keys.append(token.partition("@")[0].lower() if "@" in token else digits[-7:] if len(digits) >= 7 else "")
 
+    def repeat(self) -> bool:
+        """Whether two tokens have the same key."""
+        keys = [key for key in self.keys if key]
+        return len(set(keys)) < len(keys)
+
 
 def _weights(rows: list[tuple[str, int, int]]) -> dict[str, np.ndarray]:
     """Log odds of each label against none for each feature, from counts of
@@ -127,6 +141,7 @@ def consistent_labels(tokens: Tokens, weights: dict[str, np.ndarray], repeat: fl
     n, k = len(tokens.spans), len(KINDS) + 1
     own = np.array([weights["labels"] + sum((weights[f] for f in features if f in weights), np.zeros(k)) for features in tokens.features])
     own = np.clip(own - own.max(axis=1, keepdims=True), -12, 0)
+    own[~np.array(tokens.possible)] = -50.0
     fixed = tokens.labels > 0
     own[fixed] = -50.0
     own[fixed, tokens.labels[fixed]] = 0
@@ -188,9 +203,9 @@ def _find(weights: dict[str, np.ndarray]):
                 text = text or ""
                 base = patterns(text)
                 found = [(a, k, b, True) for a, k, b in base]
-                if base:
+                if "@" in text or _DIGITS.search(text):
                     tokens = Tokens(text, base)
-                    if (tokens.labels == 0).any():
+                    if tokens.repeat():
                         labels = consistent_labels(tokens, weights)
                         found += [(a, x - 1, b, False) for (a, b), x, old in zip(tokens.spans, labels.tolist(), tokens.labels.tolist(), strict=True) if x and not old]
                 rows.append([{"kind": KINDS[k], "start": a, "end": b, "base": own} for a, k, b, own in sorted(found)])
@@ -206,7 +221,7 @@ def personal_data(docs: DataFrame, weights: dict[str, np.ndarray] | None = None)
     ``base`` tells pattern matches from spans that the random field adds.
 
     Kinds are email addresses, IPv4 addresses, card numbers with a right check
-    digit and phone numbers with a country code. The field only adds spans to
-    documents in which a pattern matches. A null or empty text has no spans."""
+    digit and phone numbers with a country code. The field adds repeated values in
+    other forms, also where no pattern matches. A null or empty text has no spans."""
     weights = weights or learn_weights(docs)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_find(weights), "doc_id long, spans array<struct<kind:string,start:long,end:long,base:boolean>>")
