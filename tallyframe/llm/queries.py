@@ -17,6 +17,7 @@ from tallyframe.llm.perspectives import rotate_perspectives
 from tallyframe.llm.repeated_passages import remove_repeated_passages
 from tallyframe.llm.source_mixing import mix_sources
 from tallyframe.llm.toxicity import toxicity_scores, train
+from tallyframe.llm.whitening import fit_whitening, whitened, whole_entries
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -77,3 +78,12 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter(base, lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
     listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
     return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the 16 directions in which embeddings vary most."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", whole_entries(F.col("embedding")).alias("x"))
+    fit = fit_whitening(vectors, components=16)
+    placed = whitened(vectors, fit).select("vec_id", F.col("deviation").cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    explained = F.get(F.array(*map(F.lit, fit.explained.tolist() if fit else [])).cast("array<double>"), F.col("at"))
+    return placed.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.n if fit else 0).cast("long").alias("n"), "deviation", "whitened", explained.alias("explained"), F.lit(fit.error if fit else 0.0).alias("identity_error"))
