@@ -5,6 +5,8 @@ document, capture or training sample."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tallyframe.llm.boilerplate import without_boilerplate
 from tallyframe.llm.decontamination import contaminated_documents
 from tallyframe.llm.line_quality import line_quality
 from tallyframe.llm.near_duplicates import near_duplicates
+from tallyframe.llm.packing import packed
 from tallyframe.llm.personal_data import personal_data
 from tallyframe.llm.perspectives import rotate_perspectives
 from tallyframe.llm.repeated_passages import remove_repeated_passages
@@ -87,3 +90,11 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     placed = whitened(vectors, fit).select("vec_id", F.col("deviation").cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
     explained = F.get(F.array(*map(F.lit, fit.explained.tolist() if fit else [])).cast("array<double>"), F.col("at"))
     return placed.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.n if fit else 0).cast("long").alias("n"), "deviation", "whitened", explained.alias("explained"), F.lit(fit.error if fit else 0.0).alias("identity_error"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents packed into sequences of 4,096 tokens, a row for each piece.
+    ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packed(_table(spark, tables_dir, "documents"), tokenizer, length=4096, end_id=2)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), F.col("tokens").alias("doc_tokens"), "sequence_id", "offset", "source")
