@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.boilerplate import without_boilerplate
+from tallyframe.llm.collocations import collocations, phrase_counts
 from tallyframe.llm.decontamination import contaminated_documents
 from tallyframe.llm.line_quality import line_quality
 from tallyframe.llm.near_duplicates import near_duplicates
@@ -98,3 +99,8 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packed(_table(spark, tables_dir, "documents"), tokenizer, length=4096, end_id=2)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), F.col("tokens").alias("doc_tokens"), "sequence_id", "offset", "source")
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 most characteristic phrases of each language."""
+    return collocations(phrase_counts(_table(spark, tables_dir, "documents"), least=10), most=2000)
