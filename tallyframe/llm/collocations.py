@@ -13,7 +13,7 @@ the part.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from tallyframe.llm.hashing import BASE, mixed, texts, word_hashes
 from tallyframe.llm.storage import saved
 
 #: Words in a shard, and bytes of text whose phrases go to one range.
-SHARD_WORDS, RANGE_BYTES = 2_000_000, 8_000_000
+SHARD_WORDS, RANGE_BYTES = 1_000_000, 8_000_000
 BREAK = b"\xff"
 
 _TABLE = bytearray(range(256))
@@ -98,16 +98,14 @@ def _pieces(lang: str, words: list[bytes], after: list[bytes], ranges: int) -> p
     target, paths, weights = target[order], paths[:, order], weights[order]
     starts = _starts(target)
     ends = np.append(starts, len(target))
-    local, own = [], []
+    labels, own, local = labels.to_pylist(), [], [np.zeros((3, 0), dtype=np.int64)]
     for a, b in pairwise(ends.tolist()):
         used, at = np.unique(np.append(0, paths[:, a:b]), return_inverse=True)
-        own.append(used[1:] - 1)
+        own.append(b" ".join([labels[i - 1] for i in used[1:].tolist()]))
         local.append(at[1:].reshape(3, -1))
-    sizes = np.cumsum([0, *map(len, own)])
-    local = np.concatenate([np.zeros((3, 0), dtype=np.int64), *local], axis=1)
-    lists = lambda ends, values: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
-    columns = [pa.array([lang] * len(starts), pa.string()), pa.array(target[starts]), lists(sizes, labels.take(pa.array(np.concatenate([[], *own]).astype(np.int64))))]
-    columns += [lists(ends, pa.array(x, pa.int32())) for x in local] + [lists(ends, pa.array(weights, pa.int64()))]
+    lists = lambda values, kind: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, kind))
+    columns = [pa.array([lang] * len(starts), pa.string()), pa.array(target[starts]), pa.array(own, pa.binary())]
+    columns += [lists(x, pa.int32()) for x in np.concatenate(local, axis=1)] + [lists(weights, pa.int32())]
     return pa.RecordBatch.from_arrays(columns, ["lang", "range", "labels", "one", "two", "three", "weights"])
 
 
@@ -135,13 +133,14 @@ def _unite(least: int):
     def run(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
         column = lambda name: group.column(name).combine_chunks()
-        places, labels = _numbered(column("labels").flatten())
+        parts = [x.split(b" ") for x in column("labels").to_pylist()]
+        places, labels = _numbered(pa.array(chain.from_iterable(parts), pa.binary()))
         places = np.append(np.int32(0), places)
         # Labels are numbered from 1 within each part of the range.
-        sizes, paths = (pc.list_value_length(column(x)).to_numpy() for x in ("labels", "one"))
-        shift = np.repeat(np.cumsum(sizes) - sizes, paths)
+        sizes = np.array([len(x) for x in parts], dtype=np.int32)
+        shift = np.repeat(np.cumsum(sizes) - sizes, pc.list_value_length(column("one")).to_numpy())
         paths = np.stack([column(x).flatten().to_numpy() for x in ("one", "two", "three")])
-        paths, weights = _united(places[np.where(paths > 0, paths + shift, 0)], column("weights").flatten().to_numpy())
+        paths, weights = _united(places[np.where(paths > 0, paths + shift, 0)], column("weights").flatten().to_numpy().astype(np.int64))
         single = paths[1] == 0
         rest, counts = paths[:, ~single], weights[~single]
         starts = _starts(rest[0], rest[1])
@@ -168,7 +167,7 @@ def phrase_counts(docs: DataFrame, least: int = 10) -> DataFrame:
     null texts hold nothing."""
     docs = docs.filter("text IS NOT NULL").select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    paths = "lang string, range long, labels array<binary>, one array<int>, two array<int>, three array<int>, weights array<long>"
+    paths = "lang string, range long, labels binary, one array<int>, two array<int>, three array<int>, weights array<int>"
     parts = docs.mapInArrow(_shards(size // RANGE_BYTES + 1), paths)
     counted = parts.groupBy("lang", "range").applyInArrow(_unite(least), "lang string, phrase string, n long")
     empty = F.col("phrase") == ""
