@@ -13,11 +13,16 @@ of any size is spread over all lanes.
 
 from __future__ import annotations
 
+import json
+import re
+import unicodedata
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,34 +33,87 @@ from tallyframe.llm.storage import saved
 
 LANE_TOKENS = 1 << 20
 #: Words whose ids a task remembers.
-REMEMBERED = 500_000
+WORDS = 300_000
+#: Between a letter or digit and an ASCII mark other than the apostrophe; İ becomes two characters in lower case, the second a mark.
+_MARK = r"[!-&(-/:-@\[-`{-~]"
+_EDGE = re.compile(rf"(?<=[^\W_İ])(?={_MARK})|(?<={_MARK})(?=[^\W_])")
 ID_BYTES = 4
 
 
+def _merger(definition: str) -> Callable[[list[str]], list[bytes]]:
+    """The ids of words of lower-case letters by the merges of a byte-level
+    tokenizer with word ends, without its slow preparation of texts. A zero
+    byte stands for the end of a word."""
+    model = json.loads(definition)["model"]
+    own = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    # The tokenizer writes these bytes as themselves and the others as characters from 256 on.
+    byte_of = {chr(x): x for x in own} | {chr(256 + i): x for i, x in enumerate(sorted(set(range(256)) - set(own)))}
+    suffix = model["end_of_word_suffix"]
+
+    def raw(token: str) -> bytes:
+        return bytes(map(byte_of.get, token.removesuffix(suffix))) + b"\0" * token.endswith(suffix)
+
+    merges = ["".join(x if isinstance(x, list) else x.split(" ")).replace(suffix, "") + suffix * (x[-1] if isinstance(x, list) else x).endswith(suffix) for x in model["merges"]]
+    ends = [c + suffix for c in byte_of]
+    ranks = {bytes([x]): x for x in range(256)} | {raw(token): 256 + i for i, token in enumerate([*ends, *merges])}
+    ids = np.zeros(256 + len(ends) + len(merges), dtype="<u4")
+    ids[[*map(byte_of.get, byte_of)]] = [model["vocab"][c] for c in byte_of]
+    ids[256:] = [model["vocab"][token] for token in [*ends, *merges]]
+    last = np.array([False] * 256 + [token.endswith(suffix) for token in [*ends, *merges]])
+    encoding = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(words: list[str]) -> list[bytes]:
+        found = np.array(encoding.encode_ordinary("\0".join([*words, ""])), dtype=np.int64)
+        stops = ((np.flatnonzero(last[found]) + 1) * ID_BYTES).tolist()
+        out = ids[found].tobytes()
+        return [out[a:b] for a, b in pairwise([0, *stops])]
+
+    return encode
+
+
+def _plain(stem: str) -> bool:
+    """Whether a stem is nothing but letters that the tokenizer leaves as they are."""
+    return stem.isalpha() and (stem.isascii() or (stem == stem.lower() and unicodedata.is_normalized("NFC", stem)))
+
+
+@lru_cache(maxsize=1)
 def word_encoder(definition: str) -> Callable[[list[bytes]], list[bytes]]:
     """A function from UTF-8 texts to their ids as little-endian 32-bit numbers,
-    for a tokenizer in its JSON form. It looks up words between ASCII blanks, so
-    the tokenizer must cut texts there and drop the blanks. Names of special tokens are
+    for a byte-level tokenizer with word ends in its JSON form.
+
+    Tokenizing is slow and texts repeat words, so words are looked up. New ones
+    are cut into stems between letters and punctuation marks; stems of letters
+    only go straight to the merges, all others through the tokenizer. It must
+    drop case and blanks and cut texts in these places. Names of special tokens are
     ordinary text."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
-    ids = lambda batch: [np.array(x.ids, dtype="<u4").tobytes() for x in tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
-    apart, together = ids(["a", "b", "1"]), ids([" a b\n\t1 "])
-    if b"".join(apart) != together[0]:
-        raise ValueError("the tokenizer does not cut texts at blanks")
-    known: dict[bytes, bytes] = {}
+    merge = _merger(definition)
+    words: dict[bytes, bytes] = {}
+
+    def stems_of(new: set[bytes]) -> None:
+        cut = {w: _EDGE.split(w.lower().decode()) for w in new}
+        stems = {x for xs in cut.values() for x in xs}
+        plain = [x for x in stems if _plain(x)]
+        other = list(stems.difference(plain))
+        found = dict(zip(plain, merge(plain), strict=True))
+        found.update((x, np.array(e.ids, dtype="<u4").tobytes()) for x, e in zip(other, tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True))
+        words.update((w, b"".join([found[x] for x in xs])) for w, xs in cut.items())
 
     def encode(batch: list[bytes]) -> list[bytes]:
-        if len(known) > REMEMBERED:
-            known.clear()
+        if len(words) > WORDS:
+            words.clear()
         out = []
         for text in batch:
-            words = text.split()
-            new = list({w for w in words if w not in known})
-            known.update(zip(new, ids([w.decode() for w in new]), strict=True))
-            out.append(b"".join([known[w] for w in words]))
+            own = text.split()
+            if new := set(own).difference(words):
+                stems_of(new)
+            out.append(b"".join(map(words.__getitem__, own)))
         return out
 
+    probe = "Ab (c)\n\td's, 12e. Wörter unbelievable"
+    if encode([probe.encode()])[0] != np.array(tokenizer.encode(probe, add_special_tokens=False).ids, dtype="<u4").tobytes():
+        raise ValueError("not a tokenizer of lower-case words with word ends")
     return encode
 
 
