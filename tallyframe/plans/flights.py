@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.operators import cells, flights, upsert
+from tallyframe.operators import cells, delays, flights, upsert
 from tallyframe.sources import keyed, tables
 from tallyframe.sources.locations import materialize, run_path
 
@@ -232,3 +232,13 @@ def flight_line_status_by_file(spark: SparkSession, tables_dir: str) -> DataFram
 def airport_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Departures, arrivals and mean delays per airport."""
     return flights.airport_delays(tables.flight_lines(spark, tables_dir))
+
+
+def aircraft_delay_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every leg with the delay that its aircraft brought along that day."""
+    return delays.aircraft_days(tables.flight_lines(spark, tables_dir))
+
+
+def airport_delay_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The days on which an airport's usual departure delay shifts."""
+    return delays.delay_shifts(delays.daily_departure_delays(tables.flight_lines(spark, tables_dir)))

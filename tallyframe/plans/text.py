@@ -6,8 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.operators import words
-from tallyframe.sources import reports, tables
+from tallyframe.operators import phrases, words
+from tallyframe.sources import keyed, reports, tables
 from tallyframe.sources.locations import run_path
 
 
@@ -31,6 +31,29 @@ def corpus_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.search_index(tables.text_lines(spark, tables_dir))
 
 
+def write_phrase_index(lines: DataFrame, index_path: str, files_path: str) -> None:
+    """Store what phrase searches need: the places of all word pairs, in the
+    order of the pairs, and the length of each file."""
+    keyed.write_keyed_table(phrases.pair_index(lines), "pair", index_path)
+    keyed.write_table(phrases.file_lengths(lines), files_path)
+
+
+def search_phrases(spark: SparkSession, searched: DataFrame, index_path: str, files_path: str) -> DataFrame:
+    """The files of each ``phrase`` of ``searched``, best match first, from a
+    stored index alone."""
+    places = phrases.phrase_places(spark.read.parquet(index_path), searched)
+    return phrases.ranked_files(places, spark.read.parquet(files_path))
+
+
+def text_phrase_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A batch of searches over ``text_lines``: every line of two to five words,
+    looked up in the whole corpus."""
+    lines = tables.text_lines(spark, tables_dir)
+    index = run_path(spark, "phrase_index")
+    write_phrase_index(lines, index, f"{index}_files")
+    return search_phrases(spark, phrases.short_lines(lines), index, f"{index}_files")
+
+
 def write_word_report(lines: DataFrame, path: str) -> None:
     """Count the words of ``lines`` and write ``word<TAB>count`` lines to
     ``path`` ascending by the UTF-8 bytes of the word; fails if ``path``
