@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.operators import cells, pageviews, upsert
+from tallyframe.operators import audience, cells, pageviews, upsert
 from tallyframe.sources import keyed, reports, tables
 from tallyframe.sources.locations import run_path
 
@@ -171,3 +171,55 @@ def page_view_generation(spark: SparkSession, tables_dir: str) -> DataFrame:
     views = pageviews.generate_page_views(spark, tables.view_events(spark, tables_dir).count())
     keyed.write_keyed_table(upsert.latest_values(views, KEY, CELLS, "seq"), KEY, run_path(spark, "generated_page_views"))
     return views.select("seq", "user_id", "page", "ts_ms", KEY)
+
+
+def active_users_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct and returning users of each week and month. The summaries of all
+    days are stored first, and only these are read for the periods."""
+    path = run_path(spark, "daily_users")
+    keyed.write_table(audience.daily_users(tables.page_view_rows(spark, tables_dir)), path)
+    return audience.active_users(spark.read.parquet(path))
+
+
+def page_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages by the importance of the pages from which users reach them."""
+    return audience.page_importance(tables.page_view_rows(spark, tables_dir))
+
+
+def write_version(stored: DataFrame, changes: DataFrame, name: str, path: str, buckets: int) -> None:
+    """Store ``stored`` with the logged writes ``changes`` on top as the table
+    ``name`` at ``path``, in ``buckets`` by row key. The write with the largest
+    ``seq`` counts, for each cell."""
+    latest = upsert.latest_values(changes, KEY, CELLS, "seq").withColumn("seq", F.lit(1))
+    both = stored.select(KEY, *CELLS, F.lit(0).alias("seq")).unionByName(latest).repartition(buckets, KEY)
+    table = upsert.latest_values(both, KEY, CELLS, "seq")
+    table.write.format("parquet").bucketBy(buckets, KEY).sortBy(KEY).option("path", path).saveAsTable(name)
+
+
+def version_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows that differ between two versions of the keyed page-view table:
+    ``row_key, change`` (``added``, ``removed`` or ``changed``) and both versions' cells.
+    Versions stored in equal buckets are compared without a shuffle."""
+    old = old.select(KEY, *[F.col(c).alias(f"old_{c}") for c in CELLS], F.lit(True).alias("in_old"))
+    new = new.select(KEY, *[F.col(c).alias(f"new_{c}") for c in CELLS], F.lit(True).alias("in_new"))
+    same = F.lit(True)
+    for c in CELLS:
+        same = same & F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
+    change = F.when(F.col("in_old").isNull(), "added").when(F.col("in_new").isNull(), "removed").when(~same, "changed")
+    joined = old.join(new, KEY, "full").withColumn("change", change).where(F.col("change").isNotNull())
+    return joined.select(KEY, "change", *[f"{v}_{c}" for v in ("old", "new") for c in CELLS])
+
+
+def page_view_version_changes(spark: SparkSession, tables_dir: str, buckets: int | None = None) -> DataFrame:
+    """What differs between the stored table after the even batches of
+    ``view_changes`` and after the odd ones. ``buckets`` defaults to the session's
+    shuffle partitions."""
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stored, changes = tables.page_view_rows(spark, tables_dir), tables.view_changes(spark, tables_dir)
+    versions = []
+    for odd in (0, 1):
+        path = run_path(spark, "page_view_versions")
+        name = f"page_views_{path.rpartition('/')[2]}"
+        write_version(stored, changes.where(F.pmod("batch_id", F.lit(2)) == odd), name, path, buckets)
+        versions.append(spark.table(name))
+    return version_changes(*versions)

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BYTE_ORDER_MARK = "\ufeff"
+
 
 def write_report(df: DataFrame, key: str, value: str, path: str, single_file: bool = False) -> None:
     """Write ``df`` as ``key<TAB>value`` lines ordered by ``key``.
@@ -24,8 +26,14 @@ def write_report(df: DataFrame, key: str, value: str, path: str, single_file: bo
         ordered = df.coalesce(1).sortWithinPartitions(key)
     else:
         ordered = df.orderBy(key)
-    line = F.concat_ws("\t", F.col(key).cast("string"), F.col(value).cast("string")).alias("value")
-    ordered.select(line).write.mode("errorifexists").text(path)
+    line = F.concat_ws("\t", F.col(key).cast("string"), F.col(value).cast("string"))
+    # Readers take U+FEFF at the start of a file for a byte-order mark and drop it,
+    # so a file whose first word starts with it gets a mark before the word.
+    # The low 33 bits of a row's id are its place in the task, which writes one file.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    rows = ordered.select(line.alias("line"), first.alias("first"))
+    marked = F.when(F.col("first") & F.col("line").startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), "line")).otherwise(F.col("line"))
+    rows.select(marked.alias("value")).write.mode("errorifexists").option("maxRecordsPerFile", 0).text(path)
 
 
 def read_report(spark: SparkSession, path: str, key: str, key_type: str, value: str, value_type: str = "long") -> DataFrame:

@@ -101,3 +101,11 @@ def test_words_of_a_line(spark, lines):
     assert got[0] == ["the", "cat", "the", "The"]
     assert got[1] == ["the", "cat”", ""]
     assert got[2] == []
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_report_keeps_a_leading_byte_order_mark(spark, scratch, parts):
+    words = ["\ufeffabc", "\ufeff", "\ufeff\ufeffx", "\uffeea"] + [f"\ufeff{i}" for i in range(50)]
+    lines = spark.createDataFrame([(w,) for w in words], "value string").repartition(parts)
+    text.write_word_report(lines, f"{scratch}/report")
+    assert {(r.word, r.word_count) for r in text.read_word_report(spark, f"{scratch}/report").collect()} == {(w, 1) for w in words}
