@@ -119,8 +119,3 @@ def hour_of_day(ts_ms: Column, tz: str = "UTC") -> Column:
     utc_wall_clock = F.timestamp_add("MILLISECOND", ts_ms, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     local = F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall_clock)
     return F.hour(local).cast("long")
-
-
-def hour_start(ts_ms: Column) -> Column:
-    """Start of the UTC calendar hour holding a valid instant, as a timestamp."""
-    return F.timestamp_millis(ts_ms - F.pmod(ts_ms, F.lit(MS_PER_HOUR)))

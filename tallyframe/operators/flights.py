@@ -158,6 +158,12 @@ def flight_delay_summary(lines: DataFrame) -> DataFrame:
         F.sum(arr).alias("arr_total"),
         F.count(F.lit(1)).alias("lines"),
     )
+    return delay_summary_of(per_flight)
+
+
+def delay_summary_of(per_flight: DataFrame) -> DataFrame:
+    """``flight_number, total_dep_delay, avg_arr_delay`` from each flight's
+    ``dep_total``, ``arr_total`` and ``lines``."""
     late = F.col("arr_total") > 0
     return per_flight.where(F.col("dep_total").isNotNull() | late).select(
         "flight_number",
@@ -306,6 +312,20 @@ def arrivals_or_rejected(lines: DataFrame) -> DataFrame:
     return _per_flight_or_rejected(lines, F.size(f) >= fl.FLIGHT_NUMBER_FIELDS, delay)
 
 
+def delays_and_rejected(lines: DataFrame) -> DataFrame:
+    """What both delay statistics need, and the lines that the strict departure
+    rule rejects, from one pass over ``lines``: one row per flight number
+    over the lines that pass (``rejected`` is NULL), and one per distinct other line,
+    which may still count for the arrival delays of its flight."""
+    f = F.col("fields")
+    dep, valid = departure_rule(f)
+    flight = F.when(F.size(f) >= fl.FLIGHT_NUMBER_FIELDS, fl.field(f, fl.FLIGHT_NUMBER))
+    arr = F.coalesce(fl.strict_int(fl.field(f, fl.ARR_DELAY)), F.lit(0))
+    return data_lines(lines).groupBy(flight.alias("flight_number"), F.when(~valid, F.struct(*lines.columns)).alias("rejected")).agg(
+        F.sum(F.when(valid, dep)).cast("long").alias("dep_total"), F.sum(arr).alias("arr_total"), F.count(F.lit(1)).alias("lines")
+    )
+
+
 def rejected_of(groups: DataFrame) -> DataFrame:
     """The rejected lines among ``groups``, each once, with their ``copies``."""
     return groups.where(F.col("rejected").isNotNull()).select("rejected.*", F.col("lines").alias("copies"))

@@ -165,12 +165,15 @@ def flight_means_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_delay_tables(lines: DataFrame, totals_path: str, means_path: str, quarantine_path: str) -> None:
-    """Both per-flight delay tables from one aggregation over ``lines``: net
+    """Both per-flight delay tables from one pass over ``lines``: net
     departure delays at ``totals_path`` and mean arrival delays of flights late
     on balance at ``means_path``, each in key order. Lines that the strict
-    departure rule rejects go to ``quarantine_path``."""
-    keyed.write_quarantine(flights.rejected_departure_lines(lines), quarantine_path)
-    per_flight = materialize(flights.flight_delay_summary(lines))
+    departure rule rejects go to ``quarantine_path``, each once with its number of
+    copies."""
+    groups = materialize(flights.delays_and_rejected(lines))
+    keyed.write_quarantine(flights.rejected_of(groups), quarantine_path)
+    sums = [F.sum(c).alias(c) for c in ("dep_total", "arr_total", "lines")]
+    per_flight = materialize(flights.delay_summary_of(groups.where(F.col(TOTALS_KEY).isNotNull()).groupBy(TOTALS_KEY).agg(*sums)))
     for column, path in (("total_dep_delay", totals_path), ("avg_arr_delay", means_path)):
         keyed.write_keyed_table(per_flight.where(F.col(column).isNotNull()).select(TOTALS_KEY, column), TOTALS_KEY, path)
 

@@ -10,7 +10,7 @@ published as an append-only change log: micro-batch ``N`` writes its changed
 rows to ``<output>/batch_id=N``, replacing that folder if the batch is run
 again after a failure. Replays are therefore idempotent and, together with the
 checkpoint, every row is reflected exactly once. The current table is the
-latest change per key (``read_latest``), which a maintenance job may compact.
+latest change per key (``read_latest``).
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyframe.operators.upsert import latest_values
-from tallyframe.sources.keyed import write_keyed_table
 
 BATCH_COLUMN = "batch_id"
 
@@ -98,11 +97,3 @@ def read_latest(spark: SparkSession, output: str, key: str, columns: Sequence[st
     """Current state of a change log: per key, each column's latest
     non-NULL published value."""
     return latest_values(read_changes(spark, output), key, columns, BATCH_COLUMN)
-
-
-def compact(spark: SparkSession, output: str, key: str, columns: Sequence[str], table_path: str) -> None:
-    """Fold a change log into one keyed table version at ``table_path``,
-    written in key order. Readers can then start from the compacted table
-    instead of every published batch; the change log itself is left as it
-    is."""
-    write_keyed_table(read_latest(spark, output, key, columns), key, table_path)

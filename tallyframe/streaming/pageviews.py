@@ -265,6 +265,9 @@ def start_late_view_windows(
     are left out, since they would move the watermark past views that are on
     time. Windows still open at the end of the input are not
     emitted.
+
+    Each micro-batch moves the watermark for the next one, so batches must follow the order of
+    arrival. Set ``max_files_per_trigger`` only where files arrive in that order.
     """
     spark = session_for_state(spark, state_partitions)
     events = read_file_stream(spark, source, VIEW_EVENTS_SCHEMA, max_files_per_trigger)

@@ -23,10 +23,8 @@ def plan(df) -> str:
 
 
 def shuffles(text_plan: str) -> int:
-    """Exchanges in a plan, not counting the one that spreads a thin line
-    scan over the cores (hash partitioning on the line identity)."""
-    exchanges = re.findall(r"^\(\d+\) Exchange\n(?:.*\n)*?Arguments: (.*)$", text_plan, flags=re.M)
-    return sum(1 for args in exchanges if not args.startswith("hashpartitioning(file_name"))
+    """Exchanges in a plan."""
+    return len(re.findall(r"^\(\d+\) Exchange\n", text_plan, flags=re.M))
 
 
 def test_single_shuffle_aggregations(spark, data_root):
