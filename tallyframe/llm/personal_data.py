@@ -65,7 +65,7 @@ def patterns(text: str) -> list[Span]:
     kinds are numbered as in ``KINDS``."""
     spans = [(a, 0, b) for a, b in _emails(text)]
     if _DIGITS.search(text):
-        spans += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(x.lstrip("0")) < 4 and int(x) <= 255 for x in m[0].split("."))]
+        spans += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(x) < 4 and int(x or 0) <= 255 for x in (part.lstrip("0") for part in m[0].split(".")))]
         for m in _CARD.finditer(text):
             if m.end() - m.start() >= 14 and 14 <= len(digits := "".join(_DIGITS.findall(m[0]))) <= 19 and luhn(digits):
                 spans.append((m.start(), 2, m.end()))
