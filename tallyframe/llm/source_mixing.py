@@ -9,6 +9,8 @@ from tallyframe.llm.storage import saved
 
 #: Larger means are drawn as a sum of draws whose mean is at most this.
 MOST_MEAN = 16
+#: More copies than a draw ever gives, and draws in one array.
+COPIES, DRAWS = 100, 1 << 16
 
 
 def uniform(*seed: Column) -> Column:
@@ -38,7 +40,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, size: float =
     same. The result holds about ``size`` times the characters of ``docs``. A
     document's count follows a Poisson distribution whose mean is its source's
     target size over its actual size, so it depends on the document alone and
-    not on its partition. Documents without a source form one source; null and
+    not on its partition. Documents repeated more than about ``MOST_MEAN`` times have
+    gaps in their numbers, and may have any number of copies. Documents without a source form one source; null and
     empty texts count as one character."""
     chars = F.greatest(F.coalesce(F.char_length("text"), F.lit(0)), F.lit(1))
     sizes = docs.groupBy("source").agg(F.sum(chars).alias("chars"))
@@ -50,13 +53,14 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, size: float =
     weighed = saved(weighed, "source_mixing")
     whole = weighed.agg(F.sum("weight").alias("weights"), F.sum("chars").alias("total"))
     mean = F.lit(size) * F.col("weight") / F.col("weights") * F.col("total") / F.col("chars")
-    rates = weighed.join(F.broadcast(whole)).select(F.col("source").alias("__source"), mean.alias("__mean"), F.greatest(F.lit(1), F.ceil(mean / MOST_MEAN)).cast("int").alias("__draws"))
+    rates = weighed.join(F.broadcast(whole)).select(F.col("source").alias("__source"), mean.alias("__mean"), F.greatest(F.lit(1), F.ceil(mean / MOST_MEAN)).cast("long").alias("__draws"))
     rates = saved(rates.select("__source", "__draws", _distribution(F.col("__mean") / F.col("__draws")).alias("__below")), "source_mixing")
 
-    def draw(total: Column, k: Column) -> Column:
-        return total + F.size(F.filter("__below", lambda below: below <= uniform(F.col("__seed"), k)))
-
-    count = F.aggregate(F.sequence(F.lit(1), F.col("__draws")), F.lit(0), draw)
-    drawn = docs.drop("copy").withColumn("__seed", F.xxhash64(F.lit(seed), "doc_id", "text")).join(rates, F.col("source").eqNullSafe(F.col("__source"))).withColumn("__count", count).filter("__count > 0")
-    copies = drawn.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("__count")))).withColumn("__order", F.xxhash64("__seed", F.lit("order"), "copy"))
+    # Draws and copies become rows step by step, so no array grows with a document's count.
+    drawn = docs.drop("copy").withColumn("__seed", F.xxhash64(F.lit(seed), "doc_id", "text")).join(rates, F.col("source").eqNullSafe(F.col("__source")))
+    drawn = drawn.withColumn("__block", F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"(__draws - 1) div {DRAWS}"))))
+    drawn = drawn.withColumn("__draw", F.explode(F.sequence(F.col("__block") * DRAWS, F.least(F.col("__draws"), (F.col("__block") + 1) * DRAWS) - 1)))
+    count = F.size(F.filter("__below", lambda below: below <= uniform(F.col("__seed"), F.col("__draw"))))
+    drawn = drawn.withColumn("__count", count).filter("__count > 0")
+    copies = drawn.withColumn("copy", F.explode(F.sequence(F.col("__draw") * COPIES + 1, F.col("__draw") * COPIES + F.col("__count")))).withColumn("__order", F.xxhash64("__seed", F.lit("order"), "copy"))
     return copies.repartition("__order").sortWithinPartitions("__order").select(*[c for c in docs.columns if c != "copy"], "copy")
