@@ -19,7 +19,7 @@ def rotate_perspectives(turns: DataFrame, turns_per_sample: int = 512) -> DataFr
     points, end exclusive) to train on: what the speaker says, with the end
     mark. A part covers ``turns_per_sample`` turn numbers, so a dialogue of any
     length makes samples of bounded size; parts in which the speaker is silent
-    have an empty mask.
+    have an empty mask. Every part begins with the system's turns that open the dialogue.
 
     Repeated rows count once; rows that share a turn number follow by role,
     then text. A null text is an empty one, a null turn comes before turn 0. Rows
@@ -28,7 +28,12 @@ def rotate_perspectives(turns: DataFrame, turns_per_sample: int = 512) -> DataFr
     turns = turns.select("conv_id", F.coalesce("turn", F.lit(-1)).alias("turn"), "role", F.coalesce("text", F.lit("")).alias("text"))
     turns = turns.filter("conv_id IS NOT NULL AND role IS NOT NULL").distinct()
     speakers = turns.filter("role <> 'system'").select("conv_id", F.col("role").alias("speaker")).distinct()
-    seen = turns.join(speakers, "conv_id").groupBy("conv_id", "speaker", F.floor(F.greatest("turn", F.lit(0)) / turns_per_sample).alias("part"))
+    turns = turns.withColumn("part", F.floor(F.greatest("turn", F.lit(0)) / turns_per_sample))
+    later = turns.filter("part > 0").select("conv_id", F.col("part").alias("later")).distinct()
+    first = turns.filter("role <> 'system'").groupBy("conv_id").agg(F.min("turn").alias("first"))
+    opening = turns.filter("role = 'system'").join(later, "conv_id").join(first, "conv_id").filter("turn < first AND part < later")
+    turns = turns.union(opening.select("conv_id", "turn", "role", "text", F.col("later").alias("part")))
+    seen = turns.join(speakers, "conv_id").groupBy("conv_id", "speaker", "part")
     said = seen.agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("said"))
 
     def plain(text: Column) -> Column:
