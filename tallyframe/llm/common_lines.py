@@ -1,4 +1,4 @@
-"""Lines that a large part of one host's documents share."""
+"""Lines that many documents of one host share."""
 
 from __future__ import annotations
 
@@ -26,19 +26,17 @@ def widespread_lines(docs: DataFrame, least_documents: int) -> DataFrame:
     return saved(counted.filter(F.col("count") >= least_documents).select("host", "line"), "common_lines")
 
 
-def common_lines(docs: DataFrame, most_share: float, least_documents: int) -> DataFrame:
-    """``host`` and ``common``, the hashes of lines found in more than
-    ``most_share`` of the host's documents and in ``least_documents`` at least.
+def common_lines(docs: DataFrame, most_share: Column, least_documents: int) -> DataFrame:
+    """``host`` and ``line``, the hashes of lines found in more than ``most_share``
+    of the host's documents and in ``least_documents`` at least.
 
-    ``docs`` has a row for each document: ``host``, ``text_hash`` and ``lines``
-    (line hashes). Exact copies within a host count as one document. A host's
-    array has at most the mean number of lines of a document divided by
-    ``most_share`` entries."""
+    ``docs`` has a row for each document: ``host``, ``text_hash`` and ``lines``,
+    structs of a ``line`` hash and its ``size``, on which ``most_share`` may
+    depend. Exact copies within a host count as one document."""
     docs = docs.select(F.col("host"), "text_hash", F.array_distinct("lines").alias("lines")).dropDuplicates(["host", "text_hash"])
     # Each document sends a row more, the null line, which counts the host's documents.
-    counted = docs.select("host", F.explode(F.concat("lines", F.array(F.lit(None).cast("long")))).alias("line")).groupBy("host", "line").count()
-    counted = counted.filter((F.col("count") >= least_documents) | F.col("line").isNull())
-    counted = saved(counted, "common_lines")
+    counted = docs.select("host", F.explode(F.concat("lines", F.array(F.lit(None)))).alias("x")).groupBy("host", "x.line", "x.size").count()
+    counted = saved(counted.filter((F.col("count") >= least_documents) | F.col("line").isNull()), "common_lines")
     totals = counted.filter("line IS NULL").select(F.col("host").alias("of"), F.col("count").alias("documents"))
     common = counted.filter("line IS NOT NULL").join(totals, F.col("host").eqNullSafe(F.col("of"))).filter(F.col("count") > most_share * F.col("documents"))
-    return saved(common.groupBy("host").agg(F.collect_list("line").alias("common")), "common_lines")
+    return saved(common.select("host", "line").distinct(), "common_lines")
