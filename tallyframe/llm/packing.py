@@ -18,7 +18,7 @@ import re
 import unicodedata
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,7 @@ from tallyframe.llm.storage import saved
 
 LANE_TOKENS = 1 << 20
 #: Words whose ids a task remembers.
-WORDS = 300_000
+WORDS = 500_000
 #: Between a letter or digit and an ASCII mark other than the apostrophe; İ becomes two characters in lower case, the second a mark.
 _MARK = r"[!-&(-/:-@\[-`{-~]"
 _EDGE = re.compile(rf"(?<=[^\W_İ])(?={_MARK})|(?<={_MARK})(?=[^\W_])")
@@ -92,13 +92,14 @@ def word_encoder(definition: str) -> Callable[[list[bytes]], list[bytes]]:
     words: dict[bytes, bytes] = {}
 
     def stems_of(new: set[bytes]) -> None:
-        cut = {w: _EDGE.split(w.lower().decode()) for w in new}
-        stems = {x for xs in cut.values() for x in xs}
+        lower = {w: w.lower().decode() for w in new}
+        cut = {w: [x] if x.isalpha() else _EDGE.split(x) for w, x in lower.items()}
+        stems = set(chain.from_iterable(cut.values()))
         plain = [x for x in stems if _plain(x)]
         other = list(stems.difference(plain))
         found = dict(zip(plain, merge(plain), strict=True))
         found.update((x, np.array(e.ids, dtype="<u4").tobytes()) for x, e in zip(other, tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True))
-        words.update((w, b"".join([found[x] for x in xs])) for w, xs in cut.items())
+        words.update((w, found[xs[0]] if len(xs) == 1 else b"".join([found[x] for x in xs])) for w, xs in cut.items())
 
     def encode(batch: list[bytes]) -> list[bytes]:
         if len(words) > WORDS:
