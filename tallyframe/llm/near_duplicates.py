@@ -9,9 +9,12 @@ full shingle sets. At the least similarity of 0.8 a pair shares no key about
 once in a million.
 
 Equal sets are joined first and compared once. All documents under one key are
-compared with each other through the key's smallest document: a family is all
-that met it under any key. Large families are cut into blocks and every pair of
-blocks becomes a group of its own, so no task holds more than two blocks.
+compared with each other through the key's smallest document, their leader: a
+family is all that met it under any key. Large families are cut into blocks, and
+each block is compared with the leader and within itself. Only documents that
+are not connected with their leader by then are compared with the other blocks
+too, so a family of near copies costs no more than its size, and no task holds
+more than two blocks.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.components import components
@@ -54,10 +57,10 @@ def signature_keys(found: np.ndarray) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def _linked(sets: list[np.ndarray], first: int, similarity: float) -> list[int]:
-    """For each set the smallest index it is linked with over any number of
-    links. ``first`` is compared with all; two sets that are both linked with
-    it need no comparison."""
+def _linked(sets: list[np.ndarray], asked: list[int], similarity: float) -> list[int]:
+    """For each set the smallest index that it reaches over links of the sets at
+    ``asked``. If these are all sets, those linked with the first one need no
+    comparison of their own, since whatever else is like them is asked as well."""
     sizes = np.array([len(x) for x in sets])
     owners = np.repeat(np.arange(len(sets)), sizes)
     values = np.concatenate(sets)
@@ -76,8 +79,8 @@ def _linked(sets: list[np.ndarray], first: int, similarity: float) -> list[int]:
         roots = np.unique(root[found])
         root[np.isin(root, roots)] = roots[0]
 
-    join(near := like(first))
-    for i in np.setdiff1d(np.arange(len(sets)), near):
+    join(near := like(asked[0]))
+    for i in np.setdiff1d(asked, near if len(asked) == len(sets) else asked[:1]):
         join(like(i))
     return root.tolist()
 
@@ -101,13 +104,28 @@ def _compare(size: int, similarity: float):
     def run(group: pa.Table) -> pa.Table:
         docs = group.column("doc").to_pylist()
         sets = [shingles(x, size) for x in texts(group.column("text").combine_chunks())]
-        root = _linked(sets, docs.index(group.column("leader")[0].as_py()), similarity)
+        asked = [i for i, x in enumerate(group.column("asked").to_pylist()) if x]
+        root = _linked(sets, sorted(asked, key=docs.__getitem__), similarity)
         pairs = [(docs[i], docs[r]) for i, r in enumerate(root) if i != r]
         return pa.table({"a": pa.array([a for a, _ in pairs], pa.int64()), "b": pa.array([b for _, b in pairs], pa.int64())})
 
     return run
 
 
+def _blocks(members: DataFrame, name: str) -> DataFrame:
+    """How many blocks the texts of each leader's ``members`` fill."""
+    return saved(members.groupBy("leader").agg(F.ceil(F.sum("size") / BLOCK_BYTES).cast("int").alias(name)), "near_duplicates")
+
+
+def _block(blocks: str) -> Column:
+    """The block of a document among ``blocks``."""
+    return F.pmod(F.xxhash64("doc"), F.col(blocks)).cast("int")
+
+
+def _every(blocks: str) -> Column:
+    return F.sequence(F.lit(0), F.col(blocks) - 1)
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """One row for each row of ``docs`` (``doc_id``, ``text``): ``doc_id``,
     ``n_shingles``, ``component_id`` (the smallest doc_id reached over links,
@@ -133,17 +151,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     # A hash join on the small side leaves the texts unsorted.
     wanted = met.select("doc").distinct().hint("shuffle_hash")
     text = saved(docs.join(wanted, docs.doc_id == wanted.doc).select("doc", "text", F.octet_length("text").alias("size")).dropDuplicates(["doc"]), "near_duplicates")
-    sized = met.join(text.select("doc", "size"), "doc")
-    blocks = saved(sized.groupBy("leader").agg(F.ceil(F.sum("size") / BLOCK_BYTES).cast("int").alias("blocks")), "near_duplicates")
-    own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
-    every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    pair = F.transform(every, lambda x: F.struct(F.least(own, x).alias("i"), F.greatest(own, x).alias("j")))
-    everywhere = F.flatten(F.transform(every, lambda x: F.transform(F.sequence(x, F.col("blocks") - 1), lambda y: F.struct(x.alias("i"), y.alias("j")))))
-    placed = met.join(blocks, "leader").select("leader", "doc", F.explode(F.when(F.col("doc") == F.col("leader"), everywhere).otherwise(pair)).alias("pair"))
-    groups = placed.join(text.select("doc", "text"), "doc").groupBy("leader", "pair")
-    links = groups.applyInArrow(_compare(shingle_words, similarity), "a long, b long")
-
-    reached = components(links).withColumnRenamed("node", "doc")
+    text_of = text.select("doc", "text")
+    members = saved(met.join(text.select("doc", "size"), "doc"), "near_duplicates")
+    members = members.join(_blocks(members, "blocks"), "leader")
+    compare = _compare(shingle_words, similarity)
+    at = F.when(F.col("doc") == F.col("leader"), _every("blocks")).otherwise(F.array(_block("blocks")))
+    placed = members.select("leader", "doc", F.lit(True).alias("asked"), F.explode(at).alias("block"))
+    links = placed.join(text_of, "doc").groupBy("leader", "block").applyInArrow(compare, "a long, b long")
+    reached = components(links)
+
+    apart = members.filter("blocks > 1").join(reached.toDF("doc", "own"), "doc", "left").join(reached.toDF("leader", "its"), "leader", "left")
+    apart = apart.filter(F.coalesce("own", "doc") != F.coalesce("its", "leader"))
+    apart = saved(apart.select("leader", "doc", "size", "blocks"), "near_duplicates")
+    if not apart.isEmpty():
+        parts = _blocks(apart, "parts")
+        asking = apart.join(parts, "leader").select("leader", "doc", F.lit(True).alias("asked"), _block("parts").alias("part"), F.explode(_every("blocks")).alias("block"))
+        others = members.join(parts, "leader").select("leader", "doc", F.lit(False).alias("asked"), F.explode(_every("parts")).alias("part"), _block("blocks").alias("block"))
+        more = asking.union(others.select(asking.columns)).join(text_of, "doc").groupBy("leader", "part", "block").applyInArrow(compare, "a long, b long")
+        reached = components(reached.toDF("a", "b").union(more))
+    reached = reached.withColumnRenamed("node", "doc")
     labelled = saved(classes.join(reached, "doc", "left").select(*same, F.coalesce("component", "doc").alias("component")), "near_duplicates")
     out = found.drop("keys").join(labelled, same, "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))

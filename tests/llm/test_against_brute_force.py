@@ -78,6 +78,31 @@ def test_near_duplicates(docs, empty, size):
     assert {r.doc_id for r in without_near_duplicates(docs, size).collect()} == {None, *(i for i in sets if group[i] == i)}
 
 
+def test_families_of_many_blocks(spark, monkeypatch):
+    """Two made-up texts that drift apart word by word, so that their last
+    versions are only linked with the first over many others, and unlike
+    versions that share half of their words with them."""
+    monkeypatch.setattr("tallyframe.llm.near_duplicates.BLOCK_BYTES", 5_000)
+    rng, rows = random.Random(3), []
+    for start in "ab":
+        words = [f"{start}{k}" for k in range(120)]
+        for version in range(50):
+            words[rng.randrange(120)] = f"{start}new{version}"
+            rows.append(list(words))
+        rows += [words[:60] + [f"{start}{n}x{k}" for k in range(60)] for n in range(5)]
+    rng.shuffle(rows)
+    sets = [{tuple(x[k : k + 5]) for k in range(len(x) - 4)} for x in rows]
+    group = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 10 * len(sets[a] & sets[b]) >= 8 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if x == high else x for x in group]
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(rows)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == dict(enumerate(group))
+    assert max(Counter(group).values()) > 20
+
+
 @pytest.mark.parametrize("length", [40, 200])
 def test_repeated_passages(docs, empty, length, monkeypatch):
     data = [(t or "").encode() for t in texts()]
