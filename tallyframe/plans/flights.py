@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.operators import cells, delays, flights, upsert
+from tallyframe.operators import cells, delays, flights, prediction, upsert
 from tallyframe.sources import keyed, tables
 from tallyframe.sources.locations import materialize, run_path
 
@@ -245,3 +246,12 @@ def aircraft_delay_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
 def airport_delay_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The days on which an airport's usual departure delay shifts."""
     return delays.delay_shifts(delays.daily_departure_delays(tables.flight_lines(spark, tables_dir)))
+
+
+def flight_delay_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each flight of October to December is to arrive late, learned
+    from January to September. The model is stored, and the stored one scores."""
+    rows = prediction.flights_before_departure(tables.flight_lines(spark, tables_dir))
+    path = run_path(spark, "flight_lateness_model")
+    prediction.fit_lateness(rows.where("month BETWEEN 1 AND 9")).write().save(path)
+    return prediction.lateness(rows.where("month BETWEEN 10 AND 12"), PipelineModel.load(path))
