@@ -13,6 +13,7 @@ that patterns find in a sample of the documents.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -24,6 +25,9 @@ from pyspark.sql import functions as F
 KINDS = ("email", "ip", "card", "phone")
 #: Documents that the field's weights are learned from, at most.
 TRAINING_DOCS = 20_000
+#: Features are hashed into this many buckets, so any number of them fits; the
+#: row after the last bucket counts the labels themselves.
+BUCKETS = 1 << 15
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -90,6 +94,10 @@ def _possible(token: str, digits: str) -> tuple[bool, ...]:
     return True, "@" in token, token.count(".") >= 3, 14 <= len(digits) <= 19 and luhn(digits), phone
 
 
+def _bucket(feature: str) -> int:
+    return zlib.crc32(feature.encode()) % BUCKETS
+
+
 class Tokens:
     """The digit- or @-bearing tokens of a text, with their features and keys.
     Tokens inside one pattern match count as one, and so do the groups of digits
@@ -111,7 +119,8 @@ class Tokens:
             token = text[start:end]
             digits = "".join(_DIGITS.findall(token))
             before = text[max(0, start - 30) : start].split()
-            self.features.append((f"digits {min(len(digits), 20)}", f"marks {'@' in token:d} {min(token.count('.'), 4)} {'(' in token:d} {'-' in token:d} {token[:1] == '+':d}", f"after {before[-1].lower().strip(':=(') if before else ''}"))
+            shape = (f"digits {min(len(digits), 20)}", f"marks {'@' in token:d} {min(token.count('.'), 4)} {'(' in token:d} {'-' in token:d} {token[:1] == '+':d}", f"after {before[-1].lower().strip(':=(') if before else ''}")
+            self.features.append([_bucket(x) for x in shape])
             self.possible.append(_possible(token, digits))
             self.keys.append(token.partition("@")[0].lower() if "@" in token else digits[-7:] if len(digits) >= 7 else "")
 
@@ -121,25 +130,22 @@ class Tokens:
         return len(set(keys)) < len(keys)
 
 
-def _weights(rows: list[tuple[str, int, int]]) -> dict[str, np.ndarray]:
-    """Log odds of each label against none for each feature, from counts of
-    (feature, label); ``labels`` holds the labels' own."""
-    counts: dict[str, np.ndarray] = {}
-    for feature, label, n in rows:
-        counts.setdefault(feature, np.zeros(len(KINDS) + 1))[label] += n
-    all_labels = counts.get("labels", np.zeros(len(KINDS) + 1)) + 1
-    prior = all_labels / all_labels.sum()
-    out = {f: np.log((n + 10 * prior) / (n.sum() + 10)) - np.log(prior) for f, n in counts.items() if f != "labels"}
-    return out | {"labels": np.log(prior)}
+def _weights(counts: np.ndarray) -> np.ndarray:
+    """Log odds of each label for each bucket, from how often the two meet; the
+    last row holds the labels' own."""
+    prior = (counts[-1] + 1) / (counts[-1] + 1).sum()
+    odds = np.log((counts + 10 * prior) / (counts.sum(axis=1, keepdims=True) + 10)) - np.log(prior)
+    odds[-1] = np.log(prior)
+    return odds
 
 
-def consistent_labels(tokens: Tokens, weights: dict[str, np.ndarray], repeat: float = 4.0, neighbour: float = 0.1, rounds: int = 10) -> np.ndarray:
+def consistent_labels(tokens: Tokens, weights: np.ndarray, repeat: float = 4.0, neighbour: float = 0.1, rounds: int = 10) -> np.ndarray:
     """The likeliest label of each token after loopy message passing. Tokens
     that patterns found keep theirs, and tokens without a like elsewhere in the
     text get none. ``repeat`` and ``neighbour`` are the potentials for equal
     labels on the two kinds of links."""
     n, k = len(tokens.spans), len(KINDS) + 1
-    own = np.array([weights["labels"] + sum((weights[f] for f in features if f in weights), np.zeros(k)) for features in tokens.features])
+    own = weights[-1] + weights[np.array(tokens.features)].sum(axis=1)
     own = np.clip(own - own.max(axis=1, keepdims=True), -12, 0)
     own[~np.array(tokens.possible)] = -50.0
     fixed = tokens.labels > 0
@@ -171,29 +177,29 @@ def consistent_labels(tokens: Tokens, weights: dict[str, np.ndarray], repeat: fl
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros((BUCKETS + 1, len(KINDS) + 1), dtype=np.int64)
     for batch in batches:
-        counts: dict[tuple[str, int], int] = {}
         for text in batch.column("text").to_pylist():
             tokens = Tokens(text, patterns(text))
             for features, label in zip(tokens.features, tokens.labels.tolist(), strict=True):
-                for feature in (*features, "labels"):
-                    counts[feature, label] = counts.get((feature, label), 0) + 1
-        yield pa.RecordBatch.from_arrays([pa.array([f for f, _ in counts], pa.string()), pa.array([x for _, x in counts], pa.int32()), pa.array(list(counts.values()), pa.int64())], ["feature", "label", "n"])
+                for bucket in (*features, BUCKETS):
+                    counts[bucket, label] += 1
+    bucket, label = np.nonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(bucket, pa.int32()), pa.array(label, pa.int32()), pa.array(counts[bucket, label])], ["bucket", "label", "n"])
 
 
-def learn_weights(docs: DataFrame, most_docs: int = TRAINING_DOCS, most_features: int = 5_000) -> dict[str, np.ndarray]:
-    """Weights from about ``most_docs`` documents, chosen by a hash of the
-    text; the ``most_features`` features that patterns mark most often stay."""
+def learn_weights(docs: DataFrame, most_docs: int = TRAINING_DOCS) -> np.ndarray:
+    """Weights from about ``most_docs`` documents, chosen by a hash of the text."""
     docs = docs.filter("text IS NOT NULL")
     share = min(1.0, most_docs / max(1, docs.count()))
-    sample = docs.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < round(share * 1_000_000)).select("text")
-    counts = sample.mapInArrow(_count, "feature string, label int, n long").groupBy("feature").pivot("label", list(range(len(KINDS) + 1))).sum("n").na.fill(0)
-    found = sum((F.col(str(i)) for i in range(1, len(KINDS) + 1)), F.lit(0))
-    rows = counts.orderBy(found.desc(), F.col("0").desc(), "feature").limit(most_features + 1).collect()
-    return _weights([(r["feature"], i, r[str(i)]) for r in rows for i in range(len(KINDS) + 1)])
+    sample = docs.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000_000)) < round(share * 1_000_000_000)).select("text")
+    counts = np.zeros((BUCKETS + 1, len(KINDS) + 1))
+    for bucket, label, n in sample.mapInArrow(_count, "bucket int, label int, n long").groupBy("bucket", "label").sum("n").collect():
+        counts[bucket, label] = n
+    return _weights(counts)
 
 
-def _find(weights: dict[str, np.ndarray]):
+def _find(weights: np.ndarray):
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("base", pa.bool_())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,7 +220,7 @@ def _find(weights: dict[str, np.ndarray]):
     return run
 
 
-def personal_data(docs: DataFrame, weights: dict[str, np.ndarray] | None = None) -> DataFrame:
+def personal_data(docs: DataFrame, weights: np.ndarray | None = None) -> DataFrame:
     """One row for each row of ``docs`` (``doc_id``, ``text``): ``doc_id`` and
     ``spans``, an array of (``kind``, ``start``, ``end``, ``base``) ordered by
     start, then kind. Offsets count code points, the end is exclusive, and
@@ -223,5 +229,5 @@ def personal_data(docs: DataFrame, weights: dict[str, np.ndarray] | None = None)
     Kinds are email addresses, IPv4 addresses, card numbers with a right check
     digit and phone numbers with a country code. The field adds repeated values in
     other forms, also where no pattern matches. A null or empty text has no spans."""
-    weights = weights or learn_weights(docs)
+    weights = learn_weights(docs) if weights is None else weights
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_find(weights), "doc_id long, spans array<struct<kind:string,start:long,end:long,base:boolean>>")
