@@ -3,7 +3,8 @@
 ``STAGES`` lists the steps in order. Each takes the session, the documents that
 the step before it left and the folder of tables, and returns documents. Every
 step's result is written before the next one reads it, so a failed run can
-start again from the last finished step.
+start again from the last finished step. The tables that a step makes on its way
+are deleted once its result is written.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from tallyframe.llm.decontamination import without_contaminated
 from tallyframe.llm.line_quality import good_documents
 from tallyframe.llm.near_duplicates import without_near_duplicates
 from tallyframe.llm.source_mixing import mix_sources
-from tallyframe.llm.storage import saved
+from tallyframe.llm.storage import saved, temporary_tables
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -56,5 +57,6 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training corpus made of the table ``documents``."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for _, stage in STAGES:
-        docs = saved(stage(spark, docs, tables_dir), "corpus_pipeline")
+        with temporary_tables(spark):
+            docs = saved(stage(spark, docs, tables_dir), "corpus_pipeline", lasting=True)
     return docs
