@@ -54,9 +54,10 @@ def with_visit_times(views: DataFrame) -> DataFrame:
     opens = before.isNull() | (F.col("ts_ms") - before > VISIT_GAP_MS)
     closes = after.isNull() | (after - F.col("ts_ms") > VISIT_GAP_MS)
     marked = views.withColumns({"opened": F.when(opens, F.col("ts_ms")), "closed": F.when(closes, F.col("ts_ms"))})
-    onwards = in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # Both run from one end of the user's views to the other; a frame up to the last row is computed anew for each row.
+    backwards = Window.partitionBy("user_id").orderBy(F.desc("ts_ms"))
     start_ms = F.last("opened", ignorenulls=True).over(in_order)
-    end_ms = F.first("closed", ignorenulls=True).over(onwards)
+    end_ms = F.last("closed", ignorenulls=True).over(backwards)
     return marked.withColumns({"start_ms": start_ms, "end_ms": end_ms}).drop("opened", "closed")
 
 

@@ -11,6 +11,7 @@ import re
 from tallyframe.operators import upsert
 from tallyframe.operators.flights import file_delay_totals
 from tallyframe.plans import flights, pageviews, text
+from tallyframe.streaming import visits
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -82,3 +83,9 @@ def test_aggregations_pre_aggregate_before_the_shuffle(spark, data_root):
     ):
         p = plan(job(spark, tables_dir))
         assert partial in p, partial
+
+
+def test_visit_times_take_one_step_for_each_view(spark):
+    views = spark.createDataFrame([], "user_id string, ts_ms long, page string, seq long")
+    p = plan(visits.with_visit_times(views))
+    assert "unboundedpreceding" in p and "unboundedfollowing" not in p
