@@ -1,9 +1,9 @@
-"""Phrase search over a text corpus with an index of word pairs.
+"""Phrase search over a text corpus with an index of word positions.
 
-The index stores where each pair of neighbouring words stands. A phrase is looked
-up by its rarest pair; the places found are then checked for its other pairs. A
-frequent pair such as "of the" is only read in full for phrases that hold
-nothing rarer, and there are few different ones.
+The index stores each place in the text with the words that follow there. Phrases of
+up to five words are looked up whole, so that a place costs a few lookups at most,
+however many phrases share a frequent pair such as "of the". Longer phrases are
+looked up in parts.
 """
 
 from __future__ import annotations
@@ -22,14 +22,14 @@ def _word_lists(lines: DataFrame) -> DataFrame:
     return lines.select("*", F.explode(F.array(words(F.col("value")))).alias("words"))
 
 
-def pair_index(lines: DataFrame) -> DataFrame:
-    """Where pairs of neighbouring words stand: ``pair`` (joined by a space),
-    ``file_name``, ``line`` (a number for each row of ``lines``, so repeated
-    lines stay apart) and ``position`` in the line. The numbers change from run to
-    run, so the index must be stored before use."""
+def place_index(lines: DataFrame) -> DataFrame:
+    """Where words stand: ``onwards`` (up to five words from the place on, two at
+    least, joined by single spaces), ``file_name``, ``line`` (a number for each row of
+    ``lines``, so repeated lines stay apart) and ``position`` in the line. The numbers
+    change from run to run, so the index must be stored before use."""
     numbered = _word_lists(lines.withColumn("line", F.monotonically_increasing_id()))
-    pairs = F.transform("words", lambda w, i: F.concat(w, F.lit(" "), F.get("words", i + 1)))
-    return numbered.select("file_name", "line", F.posexplode(pairs).alias("position", "pair")).where(F.col("pair").isNotNull())
+    onwards = F.transform("words", lambda _, i: F.array_join(F.slice("words", i + 1, SEARCHED_WORDS[1]), " "))
+    return numbered.select("file_name", "line", F.posexplode(onwards).alias("position", "onwards")).where(F.contains("onwards", F.lit(" ")))
 
 
 def file_lengths(lines: DataFrame) -> DataFrame:
@@ -44,35 +44,29 @@ def short_lines(lines: DataFrame) -> DataFrame:
     return found.select(F.array_join("words", " ").alias("phrase")).distinct()
 
 
-def _pairs_of(phrase: Column) -> Column:
-    """The pairs of a phrase and where each starts in it."""
-    parts = F.split(phrase, " ")
-    pairs = F.transform(parts, lambda w, i: F.struct(i.alias("at"), F.concat(w, F.lit(" "), F.get(parts, i + 1)).alias("pair")))
-    return F.filter(pairs, lambda x: x["pair"].isNotNull())
+def _parts_of(phrase: Column) -> Column:
+    """Parts of up to five words that cover a phrase, and where each starts in it."""
+    words, most = F.split(phrase, " "), SEARCHED_WORDS[1]
+    last = F.greatest(F.size(words) - most, F.lit(0))
+    starts = F.array_distinct(F.concat(F.sequence(F.lit(0), last, F.lit(most)), F.array(last)))
+    return F.transform(starts, lambda i: F.struct(i.alias("at"), F.array_join(F.slice(words, i + 1, most), " ").alias("part")))
 
 
 def phrase_places(index: DataFrame, phrases: DataFrame) -> DataFrame:
     """``phrase, file_name, line, start`` for each occurrence of the ``phrases``
-    (column ``phrase``, two words or more) in a stored pair ``index``."""
-    frequency = index.groupBy("pair").agg(F.count(F.lit(1)).alias("places"))
-    asked = phrases.select("phrase", F.explode(_pairs_of(F.col("phrase"))).alias("x")).select("phrase", "x.*")
-    rarest = asked.join(frequency, "pair").groupBy("phrase").agg(
-        F.min(F.struct("places", "at", "pair")).alias("rarest"), F.count(F.lit(1)).alias("known")
-    )
-    # A phrase with a pair that is nowhere can't occur.
-    seeds = rarest.where(F.col("known") == F.size(_pairs_of(F.col("phrase")))).select("phrase", "rarest.at", "rarest.pair")
-    found = seeds.join(index, "pair").select("phrase", "file_name", "line", (F.col("position") - F.col("at")).alias("start"), "at")
-    others = F.filter(_pairs_of(F.col("phrase")), lambda x: x["at"] != F.col("at"))
-    alone = found.where(F.size(others) == 0).select("phrase", "file_name", "line", "start")
-    wanted = found.select("phrase", "file_name", "line", "start", F.size(others).alias("wanted"), F.explode(others).alias("x"))
-    wanted = wanted.select("phrase", "file_name", "line", "start", "wanted", "x.pair", (F.col("start") + F.col("x.at")).alias("position"))
-    checked = (
-        wanted.join(index.select("pair", "line", "position"), ["pair", "line", "position"])
-        .groupBy("phrase", "file_name", "line", "start", "wanted")
-        .agg(F.count(F.lit(1)).alias("held"))
-        .where(F.col("held") == F.col("wanted"))
-    )
-    return alone.union(checked.select("phrase", "file_name", "line", "start"))
+    (column ``phrase``, two words or more) in a stored ``place_index``."""
+    parts = phrases.select("phrase", F.size(_parts_of(F.col("phrase"))).alias("wanted"), F.explode(_parts_of(F.col("phrase"))).alias("x"))
+    parts = parts.select("phrase", "wanted", "x.*")
+    # How many words the parts have that begin with a pair; other places are left out early.
+    begun = parts.groupBy(F.substring_index("part", " ", 2).alias("pair")).agg(F.collect_set(F.size(F.split("part", " "))).alias("sizes"))
+    near = index.withColumn("pair", F.substring_index("onwards", " ", 2)).join(begun, "pair")
+    # Near the end of a line several sizes give the same words.
+    runs = near.select("file_name", "line", "position", F.explode(F.expr("array_distinct(transform(sizes, n -> substring_index(onwards, ' ', n)))")).alias("part"))
+    found = runs.join(parts, "part").select("phrase", "file_name", "line", (F.col("position") - F.col("at")).alias("start"), "wanted")
+    place = ["phrase", "file_name", "line", "start"]
+    if parts.where(F.col("wanted") > 1).isEmpty():
+        return found.select(*place)
+    return found.groupBy(*place, "wanted").agg(F.count(F.lit(1)).alias("held")).where(F.col("held") == F.col("wanted")).select(*place)
 
 
 def ranked_files(places: DataFrame, files: DataFrame) -> DataFrame:

@@ -32,9 +32,9 @@ def corpus_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_phrase_index(lines: DataFrame, index_path: str, files_path: str) -> None:
-    """Store what phrase searches need: the places of all word pairs, in the
-    order of the pairs, and the length of each file."""
-    keyed.write_keyed_table(phrases.pair_index(lines), "pair", index_path)
+    """Store what phrase searches need: all places with the words
+    that follow, in the order of these words, and the length of each file."""
+    keyed.write_keyed_table(phrases.place_index(lines), "onwards", index_path)
     keyed.write_table(phrases.file_lengths(lines), files_path)
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import words as line_words
-from tallyframe.operators import words
+from tallyframe.operators import phrases, words
 from tallyframe.plans import text
 
 # Edge cases: double spaces, tab, capitals, curly quotes (U+201C alone and
@@ -109,3 +109,19 @@ def test_report_keeps_a_leading_byte_order_mark(spark, scratch, parts):
     lines = spark.createDataFrame([(w,) for w in words], "value string").repartition(parts)
     text.write_word_report(lines, f"{scratch}/report")
     assert {(r.word, r.word_count) for r in text.read_word_report(spark, f"{scratch}/report").collect()} == {(w, 1) for w in words}
+
+
+def test_phrases_that_share_frequent_pairs_cost_a_few_lookups_a_place(spark, scratch):
+    # Each pair of a searched phrase is frequent, each phrase as a whole is rare.
+    letters = "abcdefgh"
+    rows = [(f"{x} of the {y}",) for x in letters for y in letters] * 3 + [("a of the b of the c of the",), ("“ “ a",)]
+    lines = spark.createDataFrame(rows, "value string").withColumn("file_name", F.lit("f"))
+    text.write_phrase_index(lines, f"{scratch}/index", f"{scratch}/files")
+    index = spark.read.parquet(f"{scratch}/index")
+    assert index.count() == 64 * 3 * 3 + 8 + 2
+    searched = ["of the", "a of the b", "the b of", "a of the b of the c", "of the b of the c of the", "b of the a of the c", " ", "a of"]
+    places = phrases.phrase_places(index, spark.createDataFrame([(x,) for x in searched], "phrase string"))
+    found = dict(places.groupBy("phrase").count().collect())
+    assert found == {"of the": 195, "a of the b": 4, "the b of": 1, "a of the b of the c": 1, "of the b of the c of the": 1, " ": 1, "a of": 25}
+    short = phrases.phrase_places(index, phrases.short_lines(lines)).groupBy("phrase").count()
+    assert dict(short.collect())["h of the h"] == 3
