@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from tallyframe.llm import packing
 from tallyframe.llm.packing import packed, sequences, shares
 
 
@@ -81,3 +82,20 @@ def test_shares_follow_the_queues(queued):
     sent = np.cumsum(given, axis=0)
     due = np.minimum(np.arange(1, len(given) + 1) * 16, queued.sum())[:, None] * queued / queued.sum()
     assert np.abs(sent - due).max() < 2 and min(x.min() for x in given) >= 0
+
+
+def test_new_words_of_many_texts_are_tokenized_together(tokenizer_path, monkeypatch):
+    calls, merger = [], packing._merger
+
+    def counted(definition):
+        merge = merger(definition)
+        return lambda words: calls.append(len(words)) or merge(words)
+
+    monkeypatch.setattr(packing, "_merger", counted)
+    with open(tokenizer_path, encoding="utf-8") as file:
+        encode = packing.word_encoder.__wrapped__(file.read())
+    calls.clear()
+    texts = [f" {'ab' * i} Cd\n{'e' * i}f, " for i in range(1, 200)]
+    plain = Tokenizer.from_file(tokenizer_path).encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(x, "<u4").tolist() for x in encode([x.encode() for x in texts])] == [x.ids for x in plain]
+    assert len(calls) == 1
