text_phrase_search: count the files of each phrase without a second search

Symptom: a batch of phrase searches over 16 MB of text_lines wrote 657 MB to shuffles and read 10,422,444 rows.
Evidence: the number of files that hold a phrase came from a second aggregation, joined to the first. The two needed different columns, so Spark could not reuse the shuffle and looked up all places in the index twice.
Fix: the files of each phrase are counted in a window over the hits, which are few and are grouped by phrase for the ranking anyway.
Effect: at 1 GB of input CPU 1228 -> 1045 s, shuffle 7.82 -> 4.84 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 1.57 GB, longest task 14 -> 23 s, peak JVM execution memory of a task 521 -> 521 MB; at 6 GB of input CPU 6378 -> 4824 s, shuffle 51.71 -> 31.73 GB, spill 0.00 -> 0.00 GB, read 14.84 -> 9.26 GB, longest task 42 -> 42 s, peak JVM execution memory of a task 948 -> 940 MB; with hot keys, at 1 GB of input CPU 1163 -> 1021 s, shuffle 7.82 -> 4.84 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 1.57 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 521 -> 521 MB.

@@ -77,11 +77,12 @@ def ranked_files(places: DataFrame, files: DataFrame) -> DataFrame:
     less and less, the slower the longer the file is for the corpus (BM25 with
     k1 = 1.2 and b = 0.75). Equal scores rank by file name."""
     hits = places.groupBy("phrase", "file_name").agg(F.count(F.lit(1)).alias("occurrences"))
-    spread = hits.groupBy("phrase").agg(F.count(F.lit(1)).alias("holders"))
+    # Counted in a window: joining a second aggregation would look up all places twice.
+    hits = hits.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("phrase")))
     count, mean = files.select(F.count(F.lit(1))).scalar(), files.select(F.avg("words")).scalar()
     f, n = F.col("occurrences"), F.col("holders")
     rarity = F.log(1 + (count - n + 0.5) / (n + 0.5))
     score = rarity * (2.2 * f) / (f + 0.3 + 0.9 * F.col("words") / mean)
-    scored = hits.join(spread, "phrase").join(files, "file_name").select("phrase", "file_name", "occurrences", score.alias("score"))
+    scored = hits.join(files, "file_name").select("phrase", "file_name", "occurrences", score.alias("score"))
     best = Window.partitionBy("phrase").orderBy(F.desc("score"), "file_name")
     return scored.withColumn("rank", F.row_number().over(best).cast("long"))

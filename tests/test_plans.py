@@ -8,7 +8,7 @@ import contextlib
 import io
 import re
 
-from tallyframe.operators import upsert
+from tallyframe.operators import phrases, upsert
 from tallyframe.operators.flights import file_delay_totals
 from tallyframe.plans import flights, pageviews, text
 from tallyframe.streaming import visits
@@ -89,3 +89,10 @@ def test_visit_times_take_one_step_for_each_view(spark):
     views = spark.createDataFrame([], "user_id string, ts_ms long, page string, seq long")
     p = plan(visits.with_visit_times(views))
     assert "unboundedpreceding" in p and "unboundedfollowing" not in p
+
+
+def test_phrase_search_reads_its_index_once(spark, scratch):
+    lines = spark.createDataFrame([("f", "a b"), ("g", "a b c")], "file_name string, value string")
+    text.write_phrase_index(lines, f"{scratch}/index", f"{scratch}/files")
+    p = plan(text.search_phrases(spark, phrases.short_lines(lines), f"{scratch}/index", f"{scratch}/files"))
+    assert len(re.findall(r"ReadSchema: struct<.*onwards:string", p)) == 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 import pytest
@@ -125,3 +126,16 @@ def test_phrases_that_share_frequent_pairs_cost_a_few_lookups_a_place(spark, scr
     assert found == {"of the": 195, "a of the b": 4, "the b of": 1, "a of the b of the c": 1, "of the b of the c of the": 1, " ": 1, "a of": 25}
     short = phrases.phrase_places(index, phrases.short_lines(lines)).groupBy("phrase").count()
     assert dict(short.collect())["h of the h"] == 3
+
+
+def test_files_of_a_phrase_are_ranked(spark, scratch):
+    # Lines without a file name count as one more file with the phrase, but are not listed.
+    rows = [("f", "a b"), ("f", "a b"), ("g", "x a b y z z z"), (None, "a b"), ("h", None), ("h", "c"), ("i", "a  b")]
+    lines = spark.createDataFrame(rows, "file_name string, value string")
+    text.write_phrase_index(lines, f"{scratch}/index", f"{scratch}/files")
+    lengths = dict(spark.read.parquet(f"{scratch}/files").collect())
+    mean = sum(lengths.values()) / len(lengths)
+    score = lambda f, file: math.log(1 + (5 - 4 + 0.5) / (4 + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * lengths[file] / mean)
+    expected = sorted((("a b", file, f, pytest.approx(score(f, file))) for file, f in (("f", 2), ("g", 1), ("i", 1))), key=lambda x: -score(x[2], x[1]))
+    found = text.search_phrases(spark, phrases.short_lines(lines), f"{scratch}/index", f"{scratch}/files").where("phrase = 'a b'")
+    assert [tuple(r) for r in found.orderBy("rank").collect()] == [(*x, k) for k, x in enumerate(expected, 1)]
